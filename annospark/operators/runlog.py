@@ -14,12 +14,13 @@ from annospark.functions.paths import first_part, result_path
 from annospark.operators.coverage import completeness_verdict
 from annospark.schemas import DONE_STATUSES, STATUS_FAILED, STATUS_HITS
 
-FINAL = F.max_by("status", F.struct("attempt", "run_id"))
+def _final():
+    return F.max_by("status", F.struct("attempt", "run_id"))
 
 
 def final_states(run_log: DataFrame, keys: list[str]) -> DataFrame:
     """Final status per ``keys`` (which should include ``genome_name``)."""
-    return run_log.groupBy(*keys).agg(FINAL.alias("state"))
+    return run_log.groupBy(*keys).agg(_final().alias("state"))
 
 
 def unit_states(run_log: DataFrame) -> DataFrame:
@@ -92,14 +93,13 @@ def annotate_run_summary(run_log: DataFrame, lines: DataFrame) -> DataFrame:
     def rollup(df: DataFrame, keys: list[str]) -> DataFrame:
         return df.groupBy(*keys).agg(
             F.count("*").alias("genomes_in_scope"), F.count_if(ok).alias("genomes_ok"),
-            F.count_if(failed).alias("genomes_failed"), F.count_if(hits).alias("genomes_with_hits"))
+            F.count_if(failed).alias("genomes_failed"), F.count_if(hits).alias("genomes_with_hits"),
+            F.sum(F.when(hits, F.col("lines"))).alias("hit_lines"))
 
     groups = with_lines(final_states(run_log, ["file_path", "chunk_id", "genome_name"]))
-    per_group = rollup(groups, ["file_path", "chunk_id"]).join(
-        groups.where(hits).groupBy("file_path", "chunk_id").agg(F.sum("lines").alias("hit_lines")),
-        ["file_path", "chunk_id"], "left")
+    per_group = rollup(groups, ["file_path", "chunk_id"])
     pairs = with_lines(final_states(run_log, ["file_path", "genome_name"]))
-    whole = rollup(pairs.withColumn("k", F.lit(1)), ["k"])
+    whole = rollup(pairs.withColumn("k", F.lit(1)), ["k"]).drop("hit_lines")
     whole_lines = (pairs.where(hits).select("result_file", "lines").distinct()
                    .agg(F.sum("lines").alias("hit_lines")))
     whole = whole.select(F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("int").alias("chunk_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from annospark.operators import dedup as D
 from annospark.operators import runlog as R
+from annospark.plans.sqlparts import ASSEMBLY_CTE, PAIRS_CTE, RESULTS_CTE, with_ctes
 from annospark.sources.tables import read_table
 
 
@@ -87,3 +88,119 @@ def processed_log_states(spark: SparkSession, base: str) -> DataFrame:
 def resume_pending_files(spark: SparkSession, base: str) -> DataFrame:
     """Genome files that still hold genomes not done, for a restart."""
     return R.resume_pending_files(_assemblies(spark, base), read_table(spark, base, "run_log"))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+_RECORD = "'>' || protein_id || chr(10) || sequence || chr(10)"
+
+ANNOTATE_FASTA_GENOME_SCOPE_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """,
+k AS (SELECT *, row_number() OVER (PARTITION BY genome_name, file_path, protein_id ORDER BY contig, idx) AS rn
+      FROM pairs WHERE protein_id IS NOT NULL),
+kk AS (SELECT * FROM k WHERE rn = 1)
+SELECT genome_name, file_path,
+       CAST(row_number() OVER (PARTITION BY genome_name, file_path ORDER BY contig, idx) - 1 AS INTEGER) AS ord,
+       protein_id, sequence, """ + _RECORD + """ AS record
+FROM kk"""
+
+_CHUNKS = """
+rws AS (SELECT DISTINCT file_path, file_row, genome_name FROM assemblies),
+rk AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY file_row, genome_name) - 1 AS r,
+              count(*) OVER (PARTITION BY file_path) AS n FROM rws),
+ch AS (SELECT file_path, file_row, genome_name,
+              CASE WHEN n <= 5 THEN NULL ELSE least(r // (n // 5), 4) + 1 END AS chunk FROM rk),
+pp AS (SELECT p.*, ch.chunk FROM pairs p JOIN ch USING (file_path, file_row, genome_name)
+       WHERE p.protein_id IS NOT NULL),
+ck AS (SELECT *, row_number() OVER (PARTITION BY file_path, chunk, protein_id
+                                    ORDER BY file_row, contig, idx, genome_name) AS rn FROM pp),
+kk AS (SELECT * FROM ck WHERE rn = 1)"""
+
+ANNOTATE_FASTA_CHUNK_SCOPE_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE, _CHUNKS) + """
+SELECT genome_name, file_path, CAST(chunk AS INTEGER) AS chunk,
+       CAST(row_number() OVER (PARTITION BY genome_name, file_path ORDER BY contig, idx) - 1 AS INTEGER) AS ord,
+       protein_id, """ + _RECORD + """ AS record
+FROM kk"""
+
+CHUNK_ASSIGNMENT_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE, _CHUNKS) + """
+SELECT file_path, CAST(file_row AS INTEGER) AS file_row, genome_name, CAST(chunk AS INTEGER) AS chunk FROM ch"""
+
+GENOMES_SKIPPED_CHUNK_SCOPE_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE, _CHUNKS) + """,
+units AS (SELECT DISTINCT genome_name, file_path FROM assemblies),
+uc AS (SELECT DISTINCT genome_name, file_path, chunk FROM ch),
+paired AS (SELECT DISTINCT genome_name, file_path FROM pairs WHERE protein_id IS NOT NULL)
+SELECT u.genome_name, u.file_path, CAST(uc.chunk AS INTEGER) AS chunk,
+       CASE WHEN p.genome_name IS NULL THEN 'no_proteins' ELSE 'all_seen_before' END AS reason
+FROM units u
+LEFT JOIN uc ON uc.genome_name = u.genome_name AND uc.file_path = u.file_path
+LEFT JOIN paired p ON p.genome_name = u.genome_name AND p.file_path = u.file_path
+WHERE NOT EXISTS (SELECT 1 FROM kk WHERE kk.genome_name = u.genome_name AND kk.file_path = u.file_path)"""
+
+SPECIES_TRANSLATION_SQL = """
+SELECT a.species_dir, o.tool_organism, CAST(count(DISTINCT a.genome_name) AS BIGINT) AS genomes
+FROM assemblies a LEFT JOIN organisms o USING (species_dir) GROUP BY ALL"""
+
+_FINAL = "arg_max(status, {'a': attempt, 'r': run_id})"
+
+UNIT_SUCCESS_COUNTS_SQL = """
+WITH fs AS (SELECT file_path, chunk_id, genome_name, """ + _FINAL + """ AS state FROM run_log GROUP BY ALL),
+u AS (SELECT file_path, chunk_id, count(*) FILTER (WHERE state = 'failed') AS f FROM fs GROUP BY ALL)
+SELECT CAST(count(*) AS BIGINT) AS units, CAST(count(*) FILTER (WHERE f = 0) AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE f > 0) AS BIGINT) AS failed
+FROM u"""
+
+RUN_VERDICT_CODE_SQL = with_ctes(RESULTS_CTE) + """,
+fs AS (SELECT file_path, chunk_id, genome_name, """ + _FINAL + """ AS state FROM run_log GROUP BY ALL),
+u AS (SELECT file_path, chunk_id FROM fs GROUP BY ALL HAVING count(*) FILTER (WHERE state = 'failed') > 0),
+v AS (SELECT (SELECT count(*) FROM u) AS fu,
+             (SELECT count(*) FROM expected WHERE genome_name NOT IN (SELECT genome_name FROM rm)) AS m,
+             (SELECT count(DISTINCT genome_name) FROM run_log WHERE status IN ('hits', 'no_hits')
+                AND genome_name NOT IN (SELECT genome_name FROM rm)) AS pu)
+SELECT CAST(fu AS BIGINT) AS failed_units, (m > 0 OR pu > 0) AS incomplete,
+       CAST(CASE WHEN fu > 0 THEN 1 WHEN m > 0 OR pu > 0 THEN 2 ELSE 0 END AS INTEGER) AS code
+FROM v"""
+
+PROCESSED_LOG_STATES_SQL = """
+WITH l AS (SELECT genome_name,
+                  arg_max({'s': status, 'f': finished_at}, {'f': finished_at, 'a': attempt, 'r': run_id}) AS w,
+                  count(DISTINCT run_id) AS attempts
+           FROM run_log GROUP BY genome_name)
+SELECT e.genome_name, coalesce(struct_extract(l.w, 's'), 'not_run') AS state,
+       CAST(coalesce(l.attempts, 0) AS BIGINT) AS attempts, struct_extract(l.w, 'f') AS last_finished_at
+FROM (SELECT DISTINCT genome_name FROM assemblies) e LEFT JOIN l USING (genome_name)"""
+
+RESUME_PENDING_FILES_SQL = """
+WITH done AS (SELECT DISTINCT genome_name, file_path FROM run_log WHERE status IN ('hits', 'no_hits')),
+p AS (SELECT DISTINCT file_path, genome_name FROM assemblies),
+j AS (SELECT p.file_path, p.genome_name, d.genome_name IS NULL AS pend
+      FROM p LEFT JOIN done d ON d.genome_name = p.genome_name AND d.file_path = p.file_path)
+SELECT file_path, CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE pend) AS BIGINT) AS pending,
+       list_sort(list(genome_name) FILTER (WHERE pend)) AS pending_genomes
+FROM j GROUP BY file_path HAVING count(*) FILTER (WHERE pend) > 0"""
+
+ANNOTATE_RUN_SUMMARY_SQL = """
+WITH cnt AS (SELECT file_path AS result_file, count(*) AS lines FROM hit_lines WHERE line_no > 1 GROUP BY 1),
+gs AS (SELECT file_path, chunk_id, genome_name, """ + _FINAL + """ AS state FROM run_log GROUP BY ALL),
+gsl AS (SELECT gs.*, c.lines FROM gs LEFT JOIN cnt c
+        ON c.result_file = split_part(gs.file_path, '/', 1) || '/amr_results/' || gs.genome_name || '_amr_results.tsv'),
+ps AS (SELECT file_path, genome_name, """ + _FINAL + """ AS state FROM run_log GROUP BY ALL),
+psl AS (SELECT ps.*, c.result_file, c.lines FROM ps LEFT JOIN cnt c
+        ON c.result_file = split_part(ps.file_path, '/', 1) || '/amr_results/' || ps.genome_name || '_amr_results.tsv'),
+per AS (SELECT file_path, chunk_id, count(*) AS genomes_in_scope,
+               count(*) FILTER (WHERE state IN ('hits', 'no_hits')) AS genomes_ok,
+               count(*) FILTER (WHERE state = 'failed') AS genomes_failed,
+               count(*) FILTER (WHERE state = 'hits') AS genomes_with_hits,
+               coalesce(sum(lines) FILTER (WHERE state = 'hits'), 0) AS hit_lines
+        FROM gsl GROUP BY ALL),
+whole AS (SELECT CAST(NULL AS VARCHAR) AS file_path, CAST(NULL AS INTEGER) AS chunk_id, count(*) AS genomes_in_scope,
+                 count(*) FILTER (WHERE state IN ('hits', 'no_hits')) AS genomes_ok,
+                 count(*) FILTER (WHERE state = 'failed') AS genomes_failed,
+                 count(*) FILTER (WHERE state = 'hits') AS genomes_with_hits,
+                 (SELECT coalesce(sum(lines), 0) FROM (SELECT DISTINCT result_file, lines FROM psl WHERE state = 'hits'))
+                   AS hit_lines
+          FROM psl),
+u AS (SELECT * FROM per UNION ALL SELECT * FROM whole)
+SELECT file_path, CAST(chunk_id AS INTEGER) AS chunk_id, CAST(genomes_in_scope AS BIGINT) AS genomes_in_scope,
+       CAST(genomes_ok AS BIGINT) AS genomes_ok, CAST(genomes_failed AS BIGINT) AS genomes_failed,
+       CAST(genomes_with_hits AS BIGINT) AS genomes_with_hits, CAST(hit_lines AS BIGINT) AS hit_lines,
+       CAST(hit_lines AS DOUBLE) / nullif(genomes_with_hits, 0) AS hits_per_genome
+FROM u"""

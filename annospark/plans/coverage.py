@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from annospark.operators import coverage as C
 from annospark.operators import labels as L
+from annospark.plans.sqlparts import RESULTS_CTE, with_ctes
 from annospark.sources.tables import read_table
 
 
@@ -132,3 +133,149 @@ def check_then_locate(spark: SparkSession, base: str) -> DataFrame:
         detail = ", ".join(f"{r['species_dir']}:{r['label']}={r['genomes']}" for r in wrong)
         raise WrongSpecies(f"genomes with a wrong species label: {detail}")
     return checked.select("genome_name", "species_dir", "files")
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+_R = with_ctes(RESULTS_CTE)
+
+COVERAGE_REPORT_SQL = _R + """,
+rg AS (SELECT genome_name, count(*) FILTER (WHERE size_bytes = 0) AS ef, count(*) FILTER (WHERE size_bytes > 0) AS nf
+       FROM rm GROUP BY 1),
+j AS (SELECT e.genome_name IS NOT NULL AS in_e, rg.genome_name IS NOT NULL AS in_r, ef, nf
+      FROM expected e FULL OUTER JOIN rg ON e.genome_name = rg.genome_name)
+SELECT CAST(count(*) FILTER (WHERE in_e) AS BIGINT) AS expected,
+       CAST(count(*) FILTER (WHERE in_r) AS BIGINT) AS with_results,
+       CAST(count(*) FILTER (WHERE in_e AND NOT in_r) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE in_r AND NOT in_e) AS BIGINT) AS unexpected,
+       CAST(coalesce(sum(ef), 0) AS BIGINT) AS empty_files,
+       CAST(coalesce(sum(nf), 0) AS BIGINT) AS non_empty_files,
+       100.0 * CAST(coalesce(sum(nf), 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE in_e), 0) AS raw_rate,
+       100.0 * CAST(count(*) FILTER (WHERE in_e AND nf > 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE in_e), 0) AS rate,
+       count(*) FILTER (WHERE in_e AND NOT in_r) = 0 AS complete
+FROM j"""
+
+MISSING_GENOMES_SQL = _R + """
+SELECT genome_name, min(species_dir) AS species_dir FROM assemblies
+WHERE genome_name NOT IN (SELECT genome_name FROM rm) GROUP BY genome_name"""
+
+UNEXPECTED_RESULTS_SQL = _R + """
+SELECT file_path, genome_name, size_bytes FROM rm WHERE genome_name NOT IN (SELECT genome_name FROM expected)"""
+
+PROCESSED_WITH_WITHOUT_RESULT_SQL = _R + """
+SELECT genome_name, genome_name IN (SELECT genome_name FROM rm) AS has_result,
+       arg_max(status, {'a': attempt, 'r': run_id}) AS last_status
+FROM run_log GROUP BY genome_name
+HAVING count(*) FILTER (WHERE status IN ('hits', 'no_hits')) > 0"""
+
+COMPLETENESS_VERDICT_SQL = _R + """
+SELECT CAST(m AS BIGINT) AS missing, CAST(u AS BIGINT) AS processed_without_result, m = 0 AND u = 0 AS complete
+FROM (SELECT (SELECT count(*) FROM expected WHERE genome_name NOT IN (SELECT genome_name FROM rm)) AS m,
+             (SELECT count(DISTINCT genome_name) FROM run_log WHERE status IN ('hits', 'no_hits')
+                AND genome_name NOT IN (SELECT genome_name FROM rm)) AS u)"""
+
+COVERAGE_BY_SPECIES_SQL = _R + """,
+rg AS (SELECT genome_name, count(*) AS files, count(*) FILTER (WHERE size_bytes > 0) AS nf FROM rm GROUP BY 1),
+p AS (SELECT DISTINCT species_dir, genome_name FROM assemblies),
+c AS (SELECT species_dir, count(*) AS total, count(*) FILTER (WHERE nf > 0) AS available,
+             count(*) FILTER (WHERE files IS NULL) AS missing
+      FROM p LEFT JOIN rg USING (genome_name) GROUP BY species_dir)
+SELECT species_dir, CAST(total AS BIGINT) AS total, CAST(available AS BIGINT) AS available,
+       CAST(missing AS BIGINT) AS missing, CAST(total - available - missing AS BIGINT) AS empty_only,
+       100.0 * CAST(available AS DOUBLE) / total AS pct
+FROM c"""
+
+RESULT_SIZE_COUNTS_SQL = _R + """
+SELECT CAST(count(*) AS BIGINT) AS files, CAST(count(*) FILTER (WHERE size_bytes = 0) AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE size_bytes > 0) AS BIGINT) AS non_empty,
+       CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS total_bytes
+FROM rm"""
+
+SAMPLE_RESULT_FILES_SQL = _R + """
+SELECT CAST(rk AS INTEGER) AS rank, file_path, name, size_bytes / 1024.0 AS size_kb
+FROM (SELECT file_path, regexp_extract(file_path, '[^/]*$') AS name, size_bytes,
+             row_number() OVER (ORDER BY regexp_extract(file_path, '[^/]*$'), file_path) AS rk
+      FROM rm WHERE size_bytes > 0)
+WHERE rk <= 10"""
+
+MISSING_LISTING_TOP_SQL = _R + """,
+sets AS (
+  SELECT 'missing' AS list, genome_name FROM expected WHERE genome_name NOT IN (SELECT genome_name FROM rm)
+  UNION ALL
+  SELECT 'unexpected', genome_name FROM (SELECT DISTINCT genome_name FROM rm)
+  WHERE genome_name NOT IN (SELECT genome_name FROM expected)
+  UNION ALL
+  SELECT 'empty', genome_name FROM (SELECT DISTINCT genome_name FROM rm WHERE size_bytes = 0)),
+r AS (SELECT list, genome_name, row_number() OVER (PARTITION BY list ORDER BY genome_name) AS rk,
+             count(*) OVER (PARTITION BY list) AS n,
+             CASE list WHEN 'missing' THEN 20 ELSE 10 END AS lim
+      FROM sets)
+SELECT list, CAST(rk AS INTEGER) AS rank, genome_name, CAST(n - least(n, lim) AS BIGINT) AS more
+FROM r WHERE rk <= lim"""
+
+RESULT_MANIFEST_SQL = _R + """
+SELECT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder, genome_name, size_bytes,
+       size_bytes = 0 AS empty
+FROM rm"""
+
+REPAIR_TARGETS_SQL = _R + """,
+m AS (SELECT DISTINCT file_path, species_dir, genome_name FROM assemblies
+      WHERE genome_name NOT IN (SELECT genome_name FROM rm)),
+pf AS (SELECT file_path, min(species_dir) AS species_dir, list_sort(list(DISTINCT genome_name)) AS genomes
+       FROM m GROUP BY file_path)
+SELECT pf.file_path, pf.species_dir, o.tool_organism, pf.genomes, CAST(len(pf.genomes) AS INTEGER) AS n
+FROM pf LEFT JOIN organisms o USING (species_dir)"""
+
+GENOME_LOCATIONS_SQL = """
+SELECT genome_name, list_sort(list(DISTINCT file_path)) AS files, CAST(count(DISTINCT file_path) AS INTEGER) AS n_files
+FROM assemblies GROUP BY genome_name"""
+
+FILE_GENOME_COUNTS_SQL = """
+SELECT file_path, CAST(count(*) AS BIGINT) AS total_rows, CAST(count(DISTINCT genome_name) AS BIGINT) AS unique_genomes
+FROM assemblies GROUP BY file_path
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), CAST(count(*) AS BIGINT), CAST(count(DISTINCT genome_name) AS BIGINT) FROM assemblies"""
+
+FILE_OVERLAP_SQL = """
+WITH d AS (SELECT DISTINCT file_path AS down_file, genome_name FROM annotated_genomes),
+u AS (SELECT DISTINCT file_path AS up_file, genome_name FROM assemblies),
+s AS (SELECT down_file, up_file, count(*) AS shared FROM d JOIN u USING (genome_name) GROUP BY ALL),
+dg AS (SELECT down_file, count(*) AS down_genomes FROM d GROUP BY 1)
+SELECT down_file, up_file, CAST(shared AS BIGINT) AS shared, CAST(down_genomes AS BIGINT) AS down_genomes,
+       100.0 * CAST(shared AS DOUBLE) / down_genomes AS pct,
+       up_file = min(up_file) OVER (PARTITION BY down_file) AS first_match
+FROM s JOIN dg USING (down_file)"""
+
+GENOME_NAME_SET_SQL = """
+SELECT coalesce(a.genome_name, b.genome_name) AS genome_name, a.genome_name IS NOT NULL AS in_assemblies,
+       b.genome_name IS NOT NULL AS in_annotated
+FROM (SELECT DISTINCT genome_name FROM assemblies) a
+FULL OUTER JOIN (SELECT DISTINCT genome_name FROM annotated_genomes) b ON a.genome_name = b.genome_name"""
+
+_FIRST_LABEL = """
+fl AS (SELECT genome_name, arg_min(species, line_no) AS species, count(*) AS n,
+              count(DISTINCT species) > 1 AS conflicting
+       FROM species_labels GROUP BY genome_name)"""
+
+LABEL_LOOKUP_SQL = with_ctes(_FIRST_LABEL) + """
+SELECT e.genome_name, coalesce(fl.species, 'NOT_FOUND') AS species, CAST(coalesce(fl.n, 0) AS BIGINT) AS label_rows
+FROM (SELECT DISTINCT genome_name FROM assemblies) e LEFT JOIN fl USING (genome_name)"""
+
+LABEL_FILE_LOAD_SQL = with_ctes(_FIRST_LABEL) + """
+SELECT genome_name, species, CAST(n AS BIGINT) AS rows, conflicting FROM fl"""
+
+_CHECK = with_ctes(_FIRST_LABEL, """
+p AS (SELECT genome_name, species_dir, list_sort(list(DISTINCT file_path)) AS files FROM assemblies GROUP BY ALL),
+j AS (SELECT p.genome_name, p.species_dir, coalesce(fl.species, 'NOT_FOUND') AS label,
+             coalesce(o.label_species, p.species_dir) AS expected_label, files
+      FROM p LEFT JOIN fl USING (genome_name) LEFT JOIN organisms o USING (species_dir))""")
+
+SPECIES_CHECK_LOCATE_SQL = _CHECK + """
+SELECT genome_name, species_dir, label, expected_label,
+       CASE WHEN label = expected_label THEN 'correct' WHEN label = 'NOT_FOUND' THEN 'not_found' ELSE 'wrong' END AS verdict,
+       files
+FROM j"""
+
+WRONG_SPECIES_BREAKDOWN_SQL = _CHECK + """
+SELECT species_dir, label, CAST(count(*) AS BIGINT) AS genomes FROM j
+WHERE label <> expected_label AND label <> 'NOT_FOUND' GROUP BY ALL"""

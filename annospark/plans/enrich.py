@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annospark.operators import enrich as E
+from annospark.plans.sqlparts import DOWNSTREAM_FLAT_CTE, HITS_CTE, KEEP_CTE, with_ctes
+from annospark.schemas import ENRICH_FIELDS
 from annospark.sources.tables import read_table
 
 
@@ -97,3 +99,96 @@ def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") ->
     else:
         keep = e.where("_passes")
     return keep.drop("_passes", "has_hit_file", "hit_proteins", "matched"), status
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+_LAST_JOIN = "LEFT JOIN last_hit l ON l.genome_name = p.genome_name AND l.protein_id = p.protein_id"
+_ENRICH_CTES = with_ctes(HITS_CTE, KEEP_CTE, DOWNSTREAM_FLAT_CTE)
+
+ENRICH_GENOMES_POSITIONAL_SQL = _ENRICH_CTES + """,
+e AS (SELECT p.genome_name, p.pos, l.* EXCLUDE (genome_name, protein_id) FROM ag_pos p """ + _LAST_JOIN + """),
+agg AS (SELECT genome_name, """ + ", ".join(f"list({c} ORDER BY pos) AS {c}" for c in ENRICH_FIELDS) + """
+        FROM e GROUP BY genome_name)
+SELECT f.genome_name, f.file_path, f.flat AS protein_id_flattened, """ + ", ".join(
+    f"coalesce(agg.{c}, []::{'DOUBLE' if c.startswith('pct') else 'VARCHAR'}[]) AS {c}" for c in ENRICH_FIELDS) + """
+FROM ag_flat f LEFT JOIN agg USING (genome_name)"""
+
+ENRICH_MATCH_COUNTS_SQL = _ENRICH_CTES + """,
+m AS (SELECT p.genome_name, count(l.genome_name) AS matched, count(l.element_symbol) AS nn
+      FROM ag_pos p """ + _LAST_JOIN + """ GROUP BY p.genome_name)
+SELECT f.genome_name, CAST(len(f.flat) AS INTEGER) AS positions, CAST(coalesce(m.matched, 0) AS INTEGER) AS matched,
+       CAST(coalesce(m.nn, 0) AS INTEGER) AS non_null_symbols,
+       f.genome_name IN (SELECT genome_name FROM hit_files) AS has_hit_file
+FROM ag_flat f LEFT JOIN m USING (genome_name)"""
+
+ARRAY_LENGTH_CHECK_SQL = """
+SELECT genome_name,
+       CAST(len(coalesce(protein_id_flattened,
+            flatten(list_filter(coalesce(protein_id, []::VARCHAR[][]), lambda c: c IS NOT NULL)))) AS INTEGER) AS flat_length,
+       CAST(len(flatten(list_filter(coalesce(protein_id, []::VARCHAR[][]), lambda c: c IS NOT NULL))) AS INTEGER) AS nested_count,
+       TRUE AS ok
+FROM annotated_genomes"""
+
+_PASS_CTES = _ENRICH_CTES + """,
+sym AS (SELECT p.genome_name, count(l.element_symbol) AS symbols FROM ag_pos p """ + _LAST_JOIN + """ GROUP BY 1),
+hp AS (SELECT genome_name, count(DISTINCT protein_id) AS hit_proteins FROM hits GROUP BY 1),
+chk AS (SELECT f.genome_name, f.file_path, CAST(coalesce(symbols, 0) AS INTEGER) AS symbols,
+               CAST(coalesce(hit_proteins, 0) AS INTEGER) AS hit_proteins,
+               f.genome_name IN (SELECT genome_name FROM hit_files) AS has_file
+        FROM ag_flat f LEFT JOIN sym USING (genome_name) LEFT JOIN hp USING (genome_name))"""
+
+HIT_COUNT_CHECK_SQL = _PASS_CTES + """
+SELECT genome_name, symbols, hit_proteins,
+       CASE WHEN symbols = hit_proteins THEN 'ok' WHEN symbols > hit_proteins THEN 'over' ELSE 'under' END AS status
+FROM chk WHERE has_file"""
+
+FILE_STATUS_SQL = _PASS_CTES + """
+SELECT file_path, CAST(count(*) AS BIGINT) AS genomes,
+       CAST(count(*) FILTER (WHERE NOT (has_file AND symbols = hit_proteins)) AS BIGINT) AS failing,
+       count(*) FILTER (WHERE NOT (has_file AND symbols = hit_proteins)) = 0 AS passed
+FROM chk GROUP BY file_path"""
+
+FIRST_HIT_SAMPLE_SQL = _ENRICH_CTES + """,
+e AS (SELECT p.genome_name, p.pos, p.protein_id, l.element_symbol, l.amr_class
+      FROM ag_pos p """ + _LAST_JOIN + """ WHERE l.element_symbol IS NOT NULL)
+SELECT genome_name, pos, protein_id, element_symbol, amr_class
+FROM (SELECT *, row_number() OVER (PARTITION BY genome_name ORDER BY pos) AS rn FROM e) WHERE rn = 1"""
+
+ENRICHED_HITS_LONG_SQL = _ENRICH_CTES + """
+SELECT p.genome_name, p.pos, p.protein_id, l.element_symbol, l.amr_class, l.pct_identity_to_reference
+FROM ag_pos p """ + _LAST_JOIN
+
+ENRICH_PROTEINS_ROWWISE_SQL = with_ctes(HITS_CTE, KEEP_CTE) + """
+SELECT p.genome_name, p.protein_index, p.protein_id, f.element_symbol, f.element_name,
+       f.amr_type AS "type", f.amr_subtype AS subtype, f.amr_class AS "class", f.amr_subclass AS subclass
+FROM protein_embeddings p
+LEFT JOIN first_hit f ON f.genome_name = p.genome_name AND f.protein_id = p.protein_id"""
+
+MATCH_RATE_SQL = with_ctes(HITS_CTE) + """,
+hp AS (SELECT DISTINCT genome_name, protein_id FROM hits WHERE protein_id IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(hp.genome_name) AS BIGINT) AS matched,
+       CAST(count(hp.genome_name) AS DOUBLE) / nullif(count(*), 0) AS match_rate,
+       (SELECT CAST(count(DISTINCT genome_name) AS BIGINT) FROM protein_embeddings
+        WHERE genome_name NOT IN (SELECT genome_name FROM hit_files)) AS genomes_without_file
+FROM protein_embeddings p LEFT JOIN hp ON hp.genome_name = p.genome_name AND hp.protein_id = p.protein_id"""
+
+UNMATCHED_HIT_PAIRS_SQL = with_ctes(HITS_CTE) + """
+SELECT p.genome_name, p.protein_id, CAST(count(*) AS BIGINT) AS occurrences
+FROM protein_embeddings p
+WHERE p.genome_name IN (SELECT genome_name FROM hit_files)
+  AND NOT EXISTS (SELECT 1 FROM hits h WHERE h.genome_name = p.genome_name AND h.protein_id = p.protein_id)
+GROUP BY ALL"""
+
+LONG_TABLE_CONSISTENCY_SQL = with_ctes(DOWNSTREAM_FLAT_CTE) + """,
+j AS (SELECT p.genome_name, p.protein_index, p.protein_id, f.flat
+      FROM protein_embeddings p LEFT JOIN ag_flat f USING (genome_name)),
+per AS (SELECT genome_name, protein_index, count(*) AS n, max(coalesce(len(flat), 0)) AS fl,
+               bool_or(protein_index < 0 OR protein_index >= coalesce(len(flat), 0)
+                       OR protein_id IS DISTINCT FROM flat[protein_index + 1]) AS bad
+        FROM j GROUP BY ALL)
+SELECT genome_name, CAST(max(fl) AS INTEGER) AS flat, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS distinct_positions, CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS mismatched,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated,
+       max(fl) = count(*) AND count(*) FILTER (WHERE bad) = 0 AS ok
+FROM per GROUP BY genome_name"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from annospark.operators import proteins as P
 from annospark.operators import stats as S
+from annospark.plans.sqlparts import ASSEMBLY_CTE, PAIRS_CTE, with_ctes
 from annospark.sources.files import excluded_filter
 from annospark.sources.tables import read_table
 
@@ -143,3 +144,134 @@ def file_schema_probe(spark: SparkSession, base: str) -> DataFrame:
 def file_schema_examples(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Example files with and without flattened lists."""
     return S.schema_examples(S.file_schema_probe(read_table(spark, base, "annotated_genomes")), k)
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+_FLAT = "flatten(list_filter(coalesce({c}, []::VARCHAR[][]), lambda x: x IS NOT NULL))"
+
+FLATTEN_PROTEINS_SQL = with_ctes(ASSEMBLY_CTE) + """
+SELECT genome_name, file_path, CAST(contig AS INTEGER) AS contig, CAST(pos AS INTEGER) AS pos, protein_id
+FROM a_pos"""
+
+GENOME_PROTEIN_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT ON (file_path, file_row) * FROM assemblies),
+f AS (SELECT genome_name, file_path, protein_id, """ + _FLAT.format(c="protein_id") + """ AS flat FROM a)
+SELECT genome_name, file_path,
+       CAST(coalesce(len(protein_id), 0) AS INTEGER) AS contigs,
+       CAST(len(flat) AS INTEGER) AS proteins,
+       CAST(len(list_distinct(flat)) AS INTEGER) AS unique_proteins,
+       CAST(len(flat) - len(list_distinct(flat)) AS INTEGER) AS duplicates,
+       CAST(len(list_filter(coalesce(protein_id, []::VARCHAR[][]), lambda x: x IS NULL)) AS INTEGER) AS null_contigs
+FROM f"""
+
+DATASET_STATS_SQL = """
+WITH a AS (SELECT DISTINCT ON (file_path, file_row) * FROM assemblies),
+f AS (SELECT coalesce(len(protein_id), 0) AS c, len(""" + _FLAT.format(c="protein_id") + """) AS p FROM a)
+SELECT CAST(count(*) AS BIGINT) AS genomes, CAST(coalesce(sum(c), 0) AS BIGINT) AS contigs,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS proteins,
+       CAST(sum(c) AS DOUBLE) / nullif(count(*), 0) AS contigs_per_genome,
+       CAST(sum(p) AS DOUBLE) / nullif(count(*), 0) AS proteins_per_genome,
+       CAST(sum(p) AS DOUBLE) / nullif(sum(c), 0) AS proteins_per_contig
+FROM f"""
+
+PROTEIN_SEQUENCE_PAIRS_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """
+SELECT genome_name, file_path, CAST(contig AS INTEGER) AS contig, CAST(idx AS INTEGER) AS idx,
+       protein_id, sequence, CAST(length(sequence) AS INTEGER) AS length
+FROM pairs"""
+
+PROTEIN_SEQUENCE_CONFLICTS_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """
+SELECT protein_id, CAST(count(DISTINCT sequence) AS BIGINT) AS sequences,
+       CAST(count(DISTINCT genome_name) AS BIGINT) AS genomes
+FROM pairs WHERE protein_id IS NOT NULL
+GROUP BY protein_id HAVING count(DISTINCT sequence) > 1"""
+
+SEQUENCE_QUALITY_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (file_path, file_row) * FROM assemblies),
+sc AS (SELECT file_path, file_row, generate_subscripts(protein_sequence, 1) AS contig,
+              unnest(protein_sequence) AS seqs FROM a),
+s AS (SELECT file_path, file_row, contig, generate_subscripts(seqs, 1) AS idx, unnest(seqs) AS sequence
+      FROM sc WHERE seqs IS NOT NULL),
+f AS (SELECT sequence,
+             regexp_matches(sequence, '[a-z]') AS "lower",
+             ends_with(sequence, '*') AS "stop",
+             regexp_matches(regexp_replace(upper(sequence), '\*$', ''), '[^ACDEFGHIKLMNPQRSTVWY]') AS "other",
+             length(sequence) > 5000 AS "long"
+      FROM s WHERE sequence IS NOT NULL)
+SELECT sequence, "lower", "stop", "other", "long", CAST(count(*) AS BIGINT) AS occurrences
+FROM f WHERE "lower" OR "stop" OR "other" OR "long"
+GROUP BY ALL"""
+
+GENOME_SHAPE_CHECK_SQL = """
+WITH a AS (SELECT DISTINCT ON (file_path, file_row) * FROM assemblies),
+r AS (
+  SELECT genome_name, file_path, file_row,
+    CASE WHEN protein_id IS NULL THEN 'null_ids'
+         WHEN list_bool_or(list_transform(protein_id, lambda c: c IS NULL)) THEN 'null_contig'
+         WHEN len(protein_id) <> coalesce(len(protein_sequence), 0) THEN 'contig_count'
+         WHEN list_bool_or(list_transform(range(len(protein_id)), lambda i:
+                protein_id[i + 1] IS NOT NULL AND protein_sequence[i + 1] IS NOT NULL
+                AND len(protein_id[i + 1]) <> len(protein_sequence[i + 1]))) THEN 'length'
+    END AS reason
+  FROM a)
+SELECT genome_name, file_path, CAST(file_row AS INTEGER) AS file_row, reason FROM r WHERE reason IS NOT NULL"""
+
+TABLE_PROFILE_SQL = """
+SELECT 'genome_name' AS "column", CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE genome_name IS NULL) AS BIGINT) AS nulls,
+       CAST(NULL AS BIGINT) AS elements, CAST(NULL AS VARCHAR[]) AS chars
+FROM assemblies
+UNION ALL
+SELECT 'protein_id', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE protein_id IS NULL) AS BIGINT),
+       CAST(sum(len(""" + _FLAT.format(c="protein_id") + """)) AS BIGINT), CAST(NULL AS VARCHAR[])
+FROM assemblies
+UNION ALL
+SELECT 'protein_sequence', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE protein_sequence IS NULL) AS BIGINT),
+       CAST(sum(len(""" + _FLAT.format(c="protein_sequence") + """)) AS BIGINT),
+       (SELECT list_sort(list(DISTINCT ch)) FROM (
+          SELECT unnest(string_split(s, '')) AS ch FROM (
+            SELECT unnest(""" + _FLAT.format(c="protein_sequence") + """) AS s FROM assemblies) WHERE s IS NOT NULL)
+        WHERE ch <> '')
+FROM assemblies"""
+
+GENOME_IN_MANY_FILES_SQL = """
+SELECT genome_name, list_sort(list(DISTINCT file_path)) AS files,
+       count(DISTINCT {'i': protein_id, 's': protein_sequence}) = 1 AS same_content,
+       min(file_path) AS first_file
+FROM assemblies GROUP BY genome_name HAVING count(DISTINCT file_path) > 1"""
+
+TOP_SHARED_PROTEINS_SQL = with_ctes(ASSEMBLY_CTE) + """,
+per AS (SELECT species_dir, protein_id, count(DISTINCT genome_name) AS genomes, count(*) AS copies
+        FROM a_pos WHERE protein_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY species_dir ORDER BY genomes DESC, copies DESC, protein_id) AS rn
+      FROM per)
+SELECT species_dir, CAST(rn AS INTEGER) AS rank, protein_id, CAST(genomes AS BIGINT) AS genomes,
+       CAST(copies AS BIGINT) AS copies
+FROM r WHERE rn <= 20"""
+
+EXCLUDED_DIRS_SCAN_SQL = """
+SELECT file_path, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT genome_name) AS BIGINT) AS genomes
+FROM assemblies WHERE NOT list_contains(string_split(file_path, '/'), 'ecoli')
+GROUP BY file_path ORDER BY file_path"""
+
+ROW_SLICE_SQL = """
+SELECT DISTINCT file_path, CAST(file_row AS INTEGER) AS file_row, genome_name FROM assemblies WHERE file_row >= 0"""
+
+TARGET_GENOME_FILTER_SQL = """
+SELECT genome_name, file_path, CAST(file_row AS INTEGER) AS file_row FROM assemblies"""
+
+SAMPLE_GENOMES_SQL = """
+SELECT file_path, genome_name, CAST(r AS INTEGER) AS r
+FROM (SELECT file_path, genome_name,
+             row_number() OVER (PARTITION BY file_path ORDER BY genome_name) - 1 AS r,
+             count(*) OVER (PARTITION BY file_path) AS n
+      FROM annotated_genomes)
+WHERE n < 3 OR r = 0 OR r = n // 2 OR r = n - 1"""
+
+FILE_SCHEMA_PROBE_SQL = """
+SELECT file_path, CAST(count(*) AS BIGINT) AS rows,
+       count(protein_id_flattened) > 0 AS has_flattened,
+       count(gene_names) > 0 AS has_gene_names,
+       count(gene_products) > 0 AS has_gene_products,
+       count(protein_id_flattened) > 0 AND count(gene_names) > 0 AND count(gene_products) > 0 AS complete
+FROM annotated_genomes GROUP BY file_path"""
