@@ -61,8 +61,7 @@ def hit_file_headers(lines: DataFrame, folder: str = RESULT_FOLDER) -> DataFrame
     """
     heads = result_lines(lines, folder).where(F.col("line_no") == 1)
     header = _fields(F.col("line"))
-    ix = F.struct(*[_position(F.col("header"), raw, ren).alias(name)
-                    for name, raw, ren, _ in HIT_FIELDS])
+    ix = _header_positions(F.col("header"))
     return (heads.select("genome_name", F.col("file_path").alias("source_path"),
                          header.alias("header"))
             .withColumn("ix", ix)
@@ -90,11 +89,41 @@ def parse_hits(lines: DataFrame, folder: str = RESULT_FOLDER,
                     _fields(F.col("line")).alias("f"))
             .repartition("genome_name"))
     joined = body.join(heads, ["genome_name", "source_path"], "inner")
+    return joined.select("genome_name", "source_path", "hit_ord", *_typed_values(wanted))
+
+
+def _typed_values(wanted) -> list[Column]:
+    """Canonical attribute columns from fields ``f`` and header positions ``ix``."""
     cols = []
     for name, _, _, dtype in wanted:
         v = _value(F.col("f"), F.col(f"ix.{name}"))
         cols.append((v.try_cast(dtype) if dtype.typeName() != "string" else v).alias(name))
-    return joined.select("genome_name", "source_path", "hit_ord", *cols)
+    return cols
+
+
+def _header_positions(header: Column) -> Column:
+    return F.struct(*[_position(header, raw, ren).alias(name) for name, raw, ren, _ in HIT_FIELDS])
+
+
+def parse_hit_texts(texts: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The canonical hit table from whole hit files ``(file_path, text)``.
+
+    Each row holds one file, so the header is read in the same row as the
+    hit lines and no join is needed (used for file streams).  The genome is
+    the file name without the result suffix; rows and values follow
+    :func:`parse_hits`.
+    """
+    wanted = [f for f in HIT_FIELDS if fields is None or f[0] in fields]
+    lines = F.split(F.regexp_replace(F.col("text"), "\n$", ""), "\n", -1)
+    staged = texts.select(
+        result_genome("file_path").alias("genome_name"), F.col("file_path").alias("source_path"),
+        lines.alias("lines")).withColumn("ix", _header_positions(_fields(F.col("lines")[0])))
+    body = (staged.where(F.col("ix.protein_id").isNotNull())
+            .select("genome_name", "source_path", "ix",
+                    F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"))
+            .select("genome_name", "source_path", "ix", (F.col("pos") + 2).cast("int").alias("hit_ord"),
+                    _fields(F.col("line")).alias("f")))
+    return body.select("genome_name", "source_path", "hit_ord", *_typed_values(wanted))
 
 
 def hit_file_genomes(lines: DataFrame, folder: str = RESULT_FOLDER) -> DataFrame:

@@ -192,3 +192,24 @@ SELECT genome_name, CAST(max(fl) AS INTEGER) AS flat, CAST(sum(n) AS BIGINT) AS
        CAST(sum(n) - count(*) AS BIGINT) AS repeated,
        max(fl) = count(*) AND count(*) FILTER (WHERE bad) = 0 AS ok
 FROM per GROUP BY genome_name"""
+
+
+def rewrite_in_place(spark: SparkSession, table_root: str, lines: DataFrame, policy: str = "file") -> str:
+    """Rewrite a staged downstream table with enrichment, publishing it only when complete.
+
+    The published version is read, enriched (files, or genomes, that fail
+    the hit count check keep their rows as they were, with the new columns
+    null) and written as a new version beside it; the pointer then switches
+    to it in one step.  Returns the new version's name.
+    """
+    from annospark.sinks.writers import read_staged, staged_replace
+
+    current = read_staged(spark, table_root)
+    enriched, status = enriched_rows(current, lines, policy)
+    if policy == "file":
+        kept = current.join(status.where(~F.col("passed")).select("file_path"), "file_path", "left_semi")
+    else:
+        passing = enriched.select("genome_name").withColumn("_ok", F.lit(True))
+        kept = current.join(passing, "genome_name", "left_anti")
+    merged = enriched.unionByName(kept, allowMissingColumns=True)
+    return staged_replace(spark, table_root, merged)
