@@ -21,8 +21,9 @@ from annospark.operators.hits import hit_file_genomes, hit_maps, keep_hit, parse
 from annospark.schemas import EARLIER_ENRICH_COLUMNS, ENRICH_FIELDS, ROWWISE_NAMES
 
 
-def _looked_up(flat: Column, hit_map: Column) -> Column:
-    return F.transform(flat, lambda p: F.try_element_at(hit_map, p))
+def _non_null(array_col: str) -> Column:
+    """Number of non-null elements of an array column."""
+    return F.expr(f"size(filter({array_col}, x -> x IS NOT NULL))")
 
 
 def with_hit_arrays(genomes: DataFrame, lines: DataFrame, rule: str = "last",
@@ -42,12 +43,12 @@ def with_hit_arrays(genomes: DataFrame, lines: DataFrame, rule: str = "last",
         else ["genome_name", "file_path"]
     staged = (base.select(*others, flat.alias("protein_id_flattened"))
               .join(maps, "genome_name", "left")
-              .withColumn("h", _looked_up(F.col("protein_id_flattened"), F.col("hit_map"))))
+              .withColumn("h", F.expr("transform(protein_id_flattened, p -> try_element_at(hit_map, p))")))
     arrays = [F.col("h")[name].alias(name) for name in ENRICH_FIELDS]
     return staged.select(*others, "protein_id_flattened", *arrays,
                          F.col("hit_map").isNotNull().alias("has_hit_file"),
                          F.coalesce("hit_proteins", F.lit(0)).alias("hit_proteins"),
-                         F.size(F.filter("h", lambda x: x.isNotNull())).alias("matched"))
+                         _non_null("h").alias("matched"))
 
 
 def enrich_genomes(genomes: DataFrame, lines: DataFrame, rule: str = "last") -> DataFrame:
@@ -61,7 +62,7 @@ def match_counts(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     e = with_hit_arrays(genomes, lines, "last", keep_columns=False)
     return e.select("genome_name", F.size("protein_id_flattened").alias("positions"),
                     F.col("matched").cast("int"),
-                    F.size(F.filter("element_symbol", lambda x: x.isNotNull())).alias("non_null_symbols"),
+                    _non_null("element_symbol").alias("non_null_symbols"),
                     "has_hit_file")
 
 
@@ -84,7 +85,7 @@ def hit_count_check(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     proteins (a repeated protein counts at each position), else ``under``.
     """
     e = with_hit_arrays(genomes, lines, "last", keep_columns=False).where("has_hit_file")
-    symbols = F.size(F.filter("element_symbol", lambda x: x.isNotNull()))
+    symbols = _non_null("element_symbol")
     out = e.select("genome_name", "file_path", symbols.alias("symbols"),
                    F.col("hit_proteins").cast("int").alias("hit_proteins"))
     status = (F.when(F.col("symbols") == F.col("hit_proteins"), F.lit("ok"))
@@ -99,7 +100,7 @@ def file_status(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     A genome passes when it has a hit file and its hit count check is ``ok``.
     """
     e = with_hit_arrays(genomes, lines, "last", keep_columns=False)
-    symbols = F.size(F.filter("element_symbol", lambda x: x.isNotNull()))
+    symbols = _non_null("element_symbol")
     passes = F.col("has_hit_file") & (symbols == F.col("hit_proteins"))
     return (e.groupBy("file_path")
             .agg(F.count("*").alias("genomes"), F.count_if(~passes).alias("failing"))
@@ -109,7 +110,7 @@ def file_status(genomes: DataFrame, lines: DataFrame) -> DataFrame:
 def first_hit_sample(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     """Per genome: the first flat position with a non-null enriched symbol."""
     e = with_hit_arrays(genomes, lines, "last", keep_columns=False)
-    first = F.array_position(F.transform("element_symbol", lambda x: x.isNotNull()), True)
+    first = F.expr("array_position(transform(element_symbol, x -> x IS NOT NULL), true)")
     hit = e.select("genome_name", "protein_id_flattened", "element_symbol", "amr_class",
                    first.cast("int").alias("p1")).where(F.col("p1") > 0)
     return hit.select("genome_name", (F.col("p1") - 1).alias("pos"),
@@ -123,8 +124,7 @@ def enriched_hits_long(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     base = genomes.select("genome_name", downstream_flat_ids(genomes).alias("flat"))
     maps = hit_maps(lines, "last")
     j = base.join(maps, "genome_name", "left")
-    cells = F.transform("flat", lambda p: F.struct(
-        p.alias("protein_id"), F.try_element_at(F.col("hit_map"), p).alias("hit")))
+    cells = F.expr("transform(flat, p -> named_struct('protein_id', p, 'hit', try_element_at(hit_map, p)))")
     return (j.select("genome_name", F.posexplode(cells).alias("pos", "c"))
             .select("genome_name", F.col("pos").cast("int"), "c.protein_id",
                     F.col("c.hit.element_symbol").alias("element_symbol"),

@@ -5,12 +5,12 @@ tab-separated hit file (see :func:`annospark.sources.files.read_hit_files`).
 Line 1 of each file is its header, in either of two spellings; the header
 decides which field of every later line holds which attribute.
 
-Plan shape: the header rows (one per file) are turned into a struct of field
-positions and joined to the body lines on ``file_path``.  Both sides are
-repartitioned by genome name first, so the join and the per-genome and
-per-(genome, protein) aggregations downstream reuse one partitioning instead
-of shuffling again.  AQE turns the join into a broadcast when the header side
-is small at run time and splits skewed partitions otherwise.
+Plan shape: the header rows (one per file) become a struct of field
+positions, joined to the body lines on the file.  The header side is one
+row per file; the planner broadcasts it when its size is known to be small
+and otherwise sort-merge joins, with AQE splitting skewed partitions.
+Expressions are written as SQL text, so building a plan takes a few calls
+to the JVM instead of hundreds; Catalyst sees the same expression trees.
 """
 
 from __future__ import annotations
@@ -19,31 +19,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annospark.functions.paths import in_result_folder, is_result_name, result_genome
-from annospark.schemas import HEADER_RENAMES, HIT_FIELDS, NA, RAW_HIT_HEADER, RESULT_FOLDER
+from annospark.schemas import ENRICH_FIELDS, HEADER_RENAMES, HIT_FIELDS, NA, RAW_HIT_HEADER, RESULT_FOLDER
 
 HIT_COLUMNS = [name for name, _, _, _ in HIT_FIELDS]
 
+_FIELDS_SQL = r"split(regexp_replace({line}, '\r$', ''), '\t', -1)"
 
-def _clean_line(line: Column) -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
 
+def _fields(line: str) -> Column:
+    """Tab-separated fields of column ``line`` without one trailing carriage return."""
+    return F.expr(_FIELDS_SQL.format(line=line))
 
-def _fields(line: Column) -> Column:
-    return F.split(_clean_line(line), "\t", -1)
 
-
-def _position(header: Column, raw: str, renamed: str) -> Column:
+def _position_sql(header: str, raw: str, renamed: str) -> str:
     """1-based position of a column in the header (either spelling), else null."""
-    p1 = F.array_position(header, raw).cast("int")
-    p2 = F.array_position(header, renamed).cast("int")
-    return F.coalesce(F.nullif(p1, F.lit(0)), F.nullif(p2, F.lit(0)))
+    return (f"coalesce(nullif(cast(array_position({header}, '{raw}') AS int), 0), "
+            f"nullif(cast(array_position({header}, '{renamed}') AS int), 0))")
+
 
+def _header_positions(header: str) -> Column:
+    """Struct of the field position of every canonical attribute in ``header``."""
+    parts = ", ".join(f"'{name}', {_position_sql(header, raw, ren)}" for name, raw, ren, _ in HIT_FIELDS)
+    return F.expr(f"named_struct({parts})")
 
-def _value(fields: Column, pos: Column) -> Column:
-    """Field at ``pos``; ``NA``, empty or absent is null."""
-    v = F.try_element_at(fields, pos)
-    return F.when(v.isNull() | (v == F.lit(NA)) | (v == F.lit("")), F.lit(None)).otherwise(v)
+
+def _typed_values(wanted) -> list[Column]:
+    """Attribute columns from fields ``f`` at positions ``ix``; ``NA``, empty or absent is null."""
+    cols = []
+    for name, _, _, dtype in wanted:
+        v = f"nullif(nullif(try_element_at(f, ix.{name}), '{NA}'), '')"
+        if dtype.typeName() != "string":
+            v = f"try_cast({v} AS {dtype.simpleString()})"
+        cols.append(F.expr(v).alias(name))
+    return cols
 
 
 def result_lines(lines: DataFrame, folder: str = RESULT_FOLDER) -> DataFrame:
@@ -60,14 +68,23 @@ def hit_file_headers(lines: DataFrame, folder: str = RESULT_FOLDER) -> DataFrame
     files whose header has no protein id column.
     """
     heads = result_lines(lines, folder).where(F.col("line_no") == 1)
-    header = _fields(F.col("line"))
-    ix = _header_positions(F.col("header"))
     return (heads.select("genome_name", F.col("file_path").alias("source_path"),
-                         header.alias("header"))
-            .withColumn("ix", ix)
+                         _fields("line").alias("header"))
+            .withColumn("ix", _header_positions("header"))
             .withColumn("accepted", F.col("ix.protein_id").isNotNull()))
 
 
+def _parse(lines: DataFrame, folder: str, fields: list[str] | None) -> tuple[DataFrame, DataFrame]:
+    """(accepted headers, typed hits) from one set of lines."""
+    wanted = [f for f in HIT_FIELDS if fields is None or f[0] in fields]
+    heads = hit_file_headers(lines, folder).where("accepted").select("genome_name", "source_path", "ix")
+    body = (result_lines(lines, folder).where(F.col("line_no") > 1)
+            .select(F.col("file_path").alias("source_path"),
+                    F.col("line_no").cast("int").alias("hit_ord"), _fields("line").alias("f")))
+    joined = body.join(heads, "source_path", "inner")
+    return heads, joined.select("genome_name", "source_path", "hit_ord", *_typed_values(wanted))
+
+
 def parse_hits(lines: DataFrame, folder: str = RESULT_FOLDER,
                fields: list[str] | None = None) -> DataFrame:
     """The canonical hit table.
@@ -79,30 +96,7 @@ def parse_hits(lines: DataFrame, folder: str = RESULT_FOLDER,
     when it does not parse).  Header-only files give no rows; files without
     a protein id column are rejected whole.
     """
-    wanted = [f for f in HIT_FIELDS if fields is None or f[0] in fields]
-    heads = (hit_file_headers(lines, folder).where("accepted")
-             .select("genome_name", "source_path", "ix")
-             .repartition("genome_name"))
-    body = (result_lines(lines, folder).where(F.col("line_no") > 1)
-            .select("genome_name", F.col("file_path").alias("source_path"),
-                    F.col("line_no").cast("int").alias("hit_ord"),
-                    _fields(F.col("line")).alias("f"))
-            .repartition("genome_name"))
-    joined = body.join(heads, ["genome_name", "source_path"], "inner")
-    return joined.select("genome_name", "source_path", "hit_ord", *_typed_values(wanted))
-
-
-def _typed_values(wanted) -> list[Column]:
-    """Canonical attribute columns from fields ``f`` and header positions ``ix``."""
-    cols = []
-    for name, _, _, dtype in wanted:
-        v = _value(F.col("f"), F.col(f"ix.{name}"))
-        cols.append((v.try_cast(dtype) if dtype.typeName() != "string" else v).alias(name))
-    return cols
-
-
-def _header_positions(header: Column) -> Column:
-    return F.struct(*[_position(header, raw, ren).alias(name) for name, raw, ren, _ in HIT_FIELDS])
+    return _parse(lines, folder, fields)[1]
 
 
 def parse_hit_texts(texts: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -114,15 +108,15 @@ def parse_hit_texts(texts: DataFrame, fields: list[str] | None = None) -> DataFr
     :func:`parse_hits`.
     """
     wanted = [f for f in HIT_FIELDS if fields is None or f[0] in fields]
-    lines = F.split(F.regexp_replace(F.col("text"), "\n$", ""), "\n", -1)
     staged = texts.select(
         result_genome("file_path").alias("genome_name"), F.col("file_path").alias("source_path"),
-        lines.alias("lines")).withColumn("ix", _header_positions(_fields(F.col("lines")[0])))
+        F.expr(r"split(regexp_replace(text, '\n$', ''), '\n', -1)").alias("lines"))
+    staged = staged.withColumn("ix", _header_positions(_FIELDS_SQL.format(line="lines[0]")))
     body = (staged.where(F.col("ix.protein_id").isNotNull())
             .select("genome_name", "source_path", "ix",
-                    F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("pos", "line"))
+                    F.expr("posexplode(slice(lines, 2, greatest(size(lines) - 1, 0))) AS (pos, line)"))
             .select("genome_name", "source_path", "ix", (F.col("pos") + 2).cast("int").alias("hit_ord"),
-                    _fields(F.col("line")).alias("f")))
+                    _fields("line").alias("f")))
     return body.select("genome_name", "source_path", "hit_ord", *_typed_values(wanted))
 
 
@@ -161,16 +155,15 @@ def hit_maps(lines: DataFrame, rule: str = "last", folder: str = RESULT_FOLDER)
     Header-only files give an empty map.  A genome's map is bounded by the
     genome's own protein list, which its genome row already holds whole.
     """
-    from annospark.schemas import ENRICH_FIELDS
-
-    hits = parse_hits(lines, folder, fields=["protein_id"] + ENRICH_FIELDS)
+    heads, hits = _parse(lines, folder, ["protein_id"] + ENRICH_FIELDS)
     kept = keep_hit(hits, rule)
     entry = F.struct("protein_id", F.struct(*ENRICH_FIELDS).alias("hit"))
     per_genome = kept.groupBy("genome_name").agg(
         F.map_from_entries(F.collect_list(entry)).alias("hit_map"),
         F.count("*").alias("hit_proteins"))
-    files = hit_file_genomes(lines, folder)
-    empty = F.create_map().cast(per_genome.schema["hit_map"].dataType)
+    files = heads.select("genome_name").distinct()
+    empty = F.expr("cast(map() AS map<string, struct<" + ", ".join(
+        f"{c}:{'double' if c.startswith('pct') else 'string'}" for c in ENRICH_FIELDS) + ">>)")
     return (files.join(per_genome, "genome_name", "left")
             .select("genome_name", F.coalesce("hit_map", empty).alias("hit_map"),
                     F.coalesce("hit_proteins", F.lit(0)).cast("bigint").alias("hit_proteins")))
@@ -186,8 +179,8 @@ def validate_hit_files(lines: DataFrame) -> DataFrame:
     ``rejected`` for an unknown header, ``header_only`` without hit lines,
     else ``ok``.  A header line that is missing counts as unknown.
     """
-    width = F.size(_fields(F.col("line")))
-    per_line = lines.select("file_path", "line_no", _fields(F.col("line")).alias("f"), width.alias("w"))
+    per_line = (lines.select("file_path", "line_no", _fields("line").alias("f"))
+                .withColumn("w", F.size("f")))
     heads = per_line.where(F.col("line_no") == 1).select("file_path", F.col("f").alias("header"))
     body = (per_line.where(F.col("line_no") > 1).join(heads.select("file_path", F.size("header").alias("hw")),
                                                      "file_path", "left")
@@ -220,7 +213,7 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     report = validate_hit_files(lines).select("file_path", "status", "columns")
     per_line = lines.join(report, "file_path", "inner")
     bad = ((F.col("status") == "rejected")
-           | ((F.col("line_no") > 1) & (F.size(_fields(F.col("line"))) != F.col("columns"))))
+           | ((F.col("line_no") > 1) & (F.size(_fields("line")) != F.col("columns"))))
     return (per_line.where(bad)
             .select("file_path", "line_no", "line",
                     F.when(F.col("status") == "rejected", F.lit("rejected_file"))

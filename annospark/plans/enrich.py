@@ -86,7 +86,7 @@ def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") ->
     if policy not in ("file", "genome"):
         raise ValueError("policy must be 'file' or 'genome'")
     e = E.with_hit_arrays(genomes, lines, "last", keep_columns=True)
-    symbols = F.size(F.filter("element_symbol", lambda x: x.isNotNull()))
+    symbols = F.expr("size(filter(element_symbol, x -> x IS NOT NULL))")
     e = e.withColumn("_passes", F.col("has_hit_file") & (symbols == F.col("hit_proteins")))
     status = (e.groupBy("file_path").agg(F.count("*").alias("genomes"),
                                          F.count_if(~F.col("_passes")).alias("failing"))
