@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from annospark.functions.nested import paired_proteins
 from annospark.operators.proteins import protein_pairs
 
 
@@ -51,17 +52,28 @@ def _number_within_genome(kept: DataFrame) -> DataFrame:
 def first_seen_genome_scope(genomes: DataFrame) -> DataFrame:
     """FASTA records per genome unit, each protein id at its first position only.
 
-    Unit: distinct ``(genome_name, file_path)``; copies of a row collapse in
-    the aggregation.  Columns: ``genome_name, file_path, ord, protein_id,
-    sequence, record``.
+    Unit: distinct ``(genome_name, file_path)``.  A genome row already holds
+    all its proteins, so the first-seen rule is applied inside the row: the
+    paired proteins are sorted by (id, position), an entry is kept when its
+    id differs from the one before it, and the kept entries are put back in
+    position order.  No shuffle is needed for the rule itself; the final
+    ``distinct`` only removes row copies.  Columns: ``genome_name,
+    file_path, ord, protein_id, sequence, record``.
     """
-    pairs = protein_pairs(genomes).where(F.col("protein_id").isNotNull())
-    kept = (pairs.groupBy("genome_name", "file_path", "protein_id")
-            .agg(F.min(F.struct("contig", "idx", "sequence")).alias("w"))
-            .select("genome_name", "file_path", "protein_id", "w.*"))
-    return (_number_within_genome(kept)
-            .select("genome_name", "file_path", "ord", "protein_id", "sequence",
-                    _fasta(F.col("protein_id"), F.col("sequence")).alias("record")))
+    pairs = paired_proteins("protein_id", "protein_sequence")
+    by_id = F.array_sort(F.transform(
+        F.filter(pairs, lambda x: x["protein_id"].isNotNull()),
+        lambda x: F.struct(x["protein_id"].alias("protein_id"), x["contig"].alias("contig"),
+                           x["idx"].alias("idx"), x["sequence"].alias("sequence"))))
+    firsts = F.expr(
+        "array_sort(transform(filter(s, (x, i) -> CASE WHEN i = 0 THEN true "
+        "ELSE element_at(s, i).protein_id != x.protein_id END), "
+        "x -> named_struct('contig', x.contig, 'idx', x.idx, 'protein_id', x.protein_id, 'sequence', x.sequence)))")
+    kept = (genomes.select("genome_name", "file_path", by_id.alias("s"))
+            .select("genome_name", "file_path", F.posexplode(firsts).alias("ord", "r")))
+    return (kept.select("genome_name", "file_path", F.col("ord").cast("int"), "r.protein_id", "r.sequence",
+                        _fasta(F.col("r.protein_id"), F.col("r.sequence")).alias("record"))
+            .distinct())
 
 
 def first_seen_chunk_scope(genomes: DataFrame, k: int = 5) -> DataFrame:

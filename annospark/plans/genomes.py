@@ -57,7 +57,7 @@ def genome_shape_check(spark: SparkSession, base: str) -> DataFrame:
         "genome_name", "file_path", "file_row", "protein_id", "protein_sequence"))
     return (checked.where(F.col("reason").isNotNull())
             .select("genome_name", "file_path", "file_row", "reason")
-            .dropDuplicates(["file_path", "file_row"]))
+            .distinct())
 
 
 def split_by_shape(genomes: DataFrame) -> tuple[DataFrame, DataFrame]:
