@@ -27,15 +27,18 @@ def _non_null(array_col: str) -> Column:
 
 
 def with_hit_arrays(genomes: DataFrame, lines: DataFrame, rule: str = "last",
-                    keep_columns: bool = True) -> DataFrame:
+                    keep_columns: bool = True, missing: str = "null") -> DataFrame:
     """Genome rows with the flat list, the seven hit arrays and helper columns.
 
     Earlier annotation columns are dropped first.  Adds
     ``protein_id_flattened`` (the flat list used), the seven arrays (null
     where no hit; all null for genomes without a hit file), ``has_hit_file``
     and ``hit_proteins``.  With ``keep_columns`` every other input column
-    passes through unchanged.
+    passes through unchanged.  ``missing`` decides what a genome without a
+    hit file gets: ``null`` arrays, or ``error`` to fail the job naming it.
     """
+    if missing not in ("null", "error"):
+        raise ValueError("missing must be 'null' or 'error'")
     base = genomes.drop(*[c for c in EARLIER_ENRICH_COLUMNS if c in genomes.columns])
     flat = downstream_flat_ids(base)
     maps = hit_maps(lines, rule)
@@ -44,6 +47,9 @@ def with_hit_arrays(genomes: DataFrame, lines: DataFrame, rule: str = "last",
     staged = (base.select(*others, flat.alias("protein_id_flattened"))
               .join(maps, "genome_name", "left")
               .withColumn("h", F.expr("transform(protein_id_flattened, p -> try_element_at(hit_map, p))")))
+    if missing == "error":
+        staged = staged.withColumn("h", F.when(F.col("hit_map").isNotNull(), F.col("h")).otherwise(
+            F.raise_error(F.concat(F.lit("no hit file for genome "), F.col("genome_name")))))
     arrays = [F.col("h")[name].alias(name) for name in ENRICH_FIELDS]
     return staged.select(*others, "protein_id_flattened", *arrays,
                          F.col("hit_map").isNotNull().alias("has_hit_file"),
@@ -57,6 +63,11 @@ def enrich_genomes(genomes: DataFrame, lines: DataFrame, rule: str = "last") ->
     return out.select("genome_name", "file_path", "protein_id_flattened", *ENRICH_FIELDS)
 
 
+def check_enriched_columns(df: DataFrame) -> list[str]:
+    """Names of the seven hit array columns missing from an enriched table (empty when complete)."""
+    return [c for c in ENRICH_FIELDS if c not in df.columns]
+
+
 def match_counts(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     """Per downstream genome: positions, matched positions, non-null symbols, hit file."""
     e = with_hit_arrays(genomes, lines, "last", keep_columns=False)

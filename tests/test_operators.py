@@ -271,3 +271,33 @@ def test_genome_in_many_files(genomes):
     out = P.genome_in_many_files(genomes).collect()
     assert [(r.genome_name, r.same_content, r.first_file) for r in out] == [
         ("G1", True, "sp/genomes_chunk_0.parquet")]
+
+
+def test_salted_top_k_equals_single_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from annospark.operators.stats import top_k_per_group
+
+    rnd = random.Random(7)
+    # made-up groups: one hot group holding most rows, ties included
+    rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randrange(5)}", f"p{i}", rnd.randrange(30), rnd.randrange(4))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, item string, a int, b int")
+    order = [F.desc("a"), F.desc("b"), F.col("item")]
+    got = top_k_per_group(df, "g", order, 20, salt_by="item", salts=16).select("g", "rank", "item").collect()
+    brute = (df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+             .where("rank <= 20").select("g", "rank", "item").collect())
+    assert sorted(map(tuple, got)) == sorted(map(tuple, brute))
+
+
+def test_missing_hit_file_policy_and_column_check(spark, lines):
+    down = spark.createDataFrame([("G7", "d/f.parquet", ["q"])],
+                                 "genome_name string, file_path string, protein_id_flattened array<string>")
+    with pytest.raises(Exception, match="no hit file for genome G7"):
+        E.with_hit_arrays(down, lines, missing="error").collect()
+    out = E.with_hit_arrays(down, lines)
+    assert E.check_enriched_columns(out) == []
+    assert E.check_enriched_columns(down) == ["element_symbol", "element_name", "amr_type", "amr_subtype",
+                                              "amr_class", "amr_subclass", "pct_identity_to_reference"]
