@@ -1,20 +1,42 @@
-"""Named tables stored as ``<folder>/<name>.parquet``."""
+"""Named tables stored as ``<folder>/<name>.parquet``.
+
+The tables of an annotation workspace have fixed layouts, declared below in
+Spark DDL.  Reading with the declared schema skips schema inference (no
+footer reads across the files of a large table) and fails early on a table
+whose columns drifted; ``infer=True`` reads whatever layout the files have.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables of an annotation workspace.
-TABLES = (
-    "assemblies", "annotated_genomes", "protein_embeddings", "hit_lines",
-    "result_files", "run_log", "species_labels", "organisms",
-)
+# Column layout of every workspace table.
+TABLE_SCHEMAS = {
+    "assemblies": "genome_name string, species_dir string, file_path string, file_row int, "
+                  "protein_id array<array<string>>, protein_sequence array<array<string>>",
+    "annotated_genomes": "genome_name string, file_path string, split string, protein_id array<array<string>>, "
+                         "protein_id_flattened array<string>, gene_names array<string>, "
+                         "gene_products array<string>, genome_embedding array<float>, written_at timestamp_ntz",
+    "protein_embeddings": "genome_name string, protein_id string, contig_index int, protein_index int, "
+                          "embedding array<float>",
+    "hit_lines": "file_path string, line_no int, line string",
+    "result_files": "file_path string, size_bytes bigint, modified_at timestamp_ntz",
+    "run_log": "run_id bigint, genome_name string, file_path string, chunk_id int, attempt int, status string, "
+               "tool_version string, started_at timestamp_ntz, finished_at timestamp_ntz, logged_at timestamp_ntz",
+    "species_labels": "genome_name string, species string, line_no bigint",
+    "organisms": "species_dir string, tool_organism string, label_species string",
+}
+
+TABLES = tuple(TABLE_SCHEMAS)
 
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, infer: bool = False) -> DataFrame:
     """Read one named table; parquet gives column pruning and filter pushdown."""
-    return spark.read.parquet(table_path(base, name))
+    reader = spark.read
+    if not infer and name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
