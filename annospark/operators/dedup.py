@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from annospark.functions.nested import paired_proteins
 from annospark.operators.proteins import protein_pairs
+from annospark.operators.ranking import rank_by_position
 
 
 def chunk_assignment(genomes: DataFrame, k: int = 5) -> DataFrame:
@@ -24,14 +25,13 @@ def chunk_assignment(genomes: DataFrame, k: int = 5) -> DataFrame:
     Per file: ``n`` rows and 0-based rank ``r`` by ``file_row``.  With
     ``k == 1`` or ``n <= k`` the file is a single unnumbered chunk (null);
     otherwise ``size = n div k`` and ``chunk = least(r div size, k - 1) + 1``.
-    The rank window is per file and holds only these three narrow columns.
+    Ranks come from :func:`rank_by_position`, so a file holding a large share of
+    all rows is numbered by many tasks, not sorted in one.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows = genomes.select("file_path", "file_row", "genome_name").distinct()
-    w = Window.partitionBy("file_path").orderBy("file_row", "genome_name")
-    ranked = rows.select("*", (F.row_number().over(w) - 1).alias("r"),
-                         F.count("*").over(Window.partitionBy("file_path")).alias("n"))
+    rows = genomes.select("file_path", "file_row", "genome_name")
+    ranked = rank_by_position(rows, "file_path", "file_row", ["genome_name"])
     size = F.floor(F.col("n") / F.lit(k))
     chunk = (F.when((F.lit(k) == 1) | (F.col("n") <= k), F.lit(None))
              .otherwise(F.least(F.floor(F.col("r") / size), F.lit(k - 1)) + 1))
