@@ -204,3 +204,10 @@ SELECT file_path, CAST(chunk_id AS INTEGER) AS chunk_id, CAST(genomes_in_scope A
        CAST(genomes_with_hits AS BIGINT) AS genomes_with_hits, CAST(hit_lines AS BIGINT) AS hit_lines,
        CAST(hit_lines AS DOUBLE) / nullif(genomes_with_hits, 0) AS hits_per_genome
 FROM u"""
+
+GENOMES_SKIPPED_GENOME_SCOPE_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """,
+units AS (SELECT DISTINCT genome_name, file_path FROM assemblies),
+paired AS (SELECT DISTINCT genome_name, file_path FROM pairs WHERE protein_id IS NOT NULL)
+SELECT u.genome_name, u.file_path, 'no_proteins' AS reason
+FROM units u
+WHERE NOT EXISTS (SELECT 1 FROM paired p WHERE p.genome_name = u.genome_name AND p.file_path = u.file_path)"""

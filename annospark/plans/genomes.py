@@ -275,3 +275,16 @@ SELECT file_path, CAST(count(*) AS BIGINT) AS rows,
        count(gene_products) > 0 AS has_gene_products,
        count(protein_id_flattened) > 0 AND count(gene_names) > 0 AND count(gene_products) > 0 AS complete
 FROM annotated_genomes GROUP BY file_path"""
+
+UNPAIRED_IDS_REPORT_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """,
+ids AS (SELECT file_path, file_row, count(*) AS n FROM a_idx GROUP BY ALL),
+paired AS (SELECT file_path, file_row, count(*) AS n FROM pairs GROUP BY ALL),
+u AS (SELECT a.genome_name, a.file_path, CAST(coalesce(ids.n, 0) - coalesce(paired.n, 0) AS INTEGER) AS unpaired
+      FROM a LEFT JOIN ids USING (file_path, file_row) LEFT JOIN paired USING (file_path, file_row))
+SELECT * FROM u WHERE unpaired > 0"""
+
+FILE_SCHEMA_EXAMPLES_SQL = """
+WITH p AS (SELECT file_path, count(protein_id_flattened) > 0 AS has_flattened FROM annotated_genomes GROUP BY file_path)
+SELECT file_path, has_flattened
+FROM (SELECT *, row_number() OVER (PARTITION BY has_flattened ORDER BY file_path) AS rn FROM p)
+WHERE rn <= 5"""
