@@ -154,31 +154,22 @@ def hit_maps(lines: DataFrame, rule: str = "last", folder: str = RESULT_FOLDER)
     ``hit_proteins`` is the number of distinct non-null hit protein ids.
     Header-only files give an empty map.
 
-    Plan: accepted headers are left-joined to their lines (so header-only
-    files keep a row), then one aggregation per genome collects the hits;
-    the winner per protein (largest hit order for ``last``, smallest for
-    ``first``, ties by source path) is picked inside the row after sorting.
-    A genome's list is bounded by its own hit files.
+    Plan: the winner per ``(genome, protein)`` is picked first by a hash
+    aggregation (largest hit order for ``last``, smallest for ``first``,
+    ties by source path), which combines repeated hit lines map-side; only
+    the winners are then gathered per genome, so a genome's map never holds
+    more entries than it has distinct hit proteins.
     """
     if rule not in ("first", "last"):
         raise ValueError(f"rule must be 'first' or 'last', not {rule!r}")
-    wanted = [f for f in HIT_FIELDS if f[0] in ["protein_id"] + ENRICH_FIELDS]
-    heads = hit_file_headers(lines, folder).where("accepted").select("genome_name", "source_path", "ix")
-    body = (result_lines(lines, folder).where(F.col("line_no") > 1)
-            .select(F.col("file_path").alias("source_path"),
-                    F.col("line_no").cast("int").alias("hit_ord"), _fields("line").alias("f")))
-    typed = (heads.join(body, "source_path", "left")
-             .select("genome_name", "source_path", "hit_ord", *_typed_values(wanted)))
-    entry = F.when(F.col("hit_ord").isNotNull() & F.col("protein_id").isNotNull(), F.struct(
-        "protein_id", "hit_ord", "source_path", F.struct(*ENRICH_FIELDS).alias("hit")))
-    per_genome = typed.groupBy("genome_name").agg(F.array_sort(F.collect_list(entry)).alias("s"))
-    neighbour = "element_at(s, i + 2)" if rule == "last" else "element_at(s, i)"
-    edge = "i = size(s) - 1" if rule == "last" else "i = 0"
-    picked = (f"filter(s, (x, i) -> CASE WHEN {edge} THEN true "
-              f"ELSE {neighbour}.protein_id != x.protein_id END)")
-    hit_map = F.expr(f"map_from_entries(transform({picked}, x -> struct(x.protein_id, x.hit)))")
-    return (per_genome.select("genome_name", hit_map.alias("hit_map"))
-            .withColumn("hit_proteins", F.size("hit_map").cast("bigint")))
+    heads, hits = _parse(lines, folder, ["protein_id"] + ENRICH_FIELDS)
+    winners = keep_hit(hits, rule, ENRICH_FIELDS).select(
+        "genome_name", F.struct("protein_id", F.struct(*ENRICH_FIELDS).alias("hit")).alias("e"))
+    # One null entry per accepted file keeps genomes whose files hold no hit line.
+    files = heads.select("genome_name", F.lit(None).cast(winners.schema["e"].dataType).alias("e"))
+    per_genome = (winners.unionByName(files).groupBy("genome_name")
+                  .agg(F.map_from_entries(F.collect_list("e")).alias("hit_map")))
+    return per_genome.withColumn("hit_proteins", F.size("hit_map").cast("bigint"))
 
 
 def validate_hit_files(lines: DataFrame) -> DataFrame:
