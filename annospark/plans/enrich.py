@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annospark.operators import enrich as E
@@ -85,17 +85,19 @@ def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") ->
     """
     if policy not in ("file", "genome"):
         raise ValueError("policy must be 'file' or 'genome'")
-    e = E.with_hit_arrays(genomes, lines, "last", keep_columns=True)
     symbols = F.expr("size(filter(element_symbol, x -> x IS NOT NULL))")
-    e = e.withColumn("_passes", F.col("has_hit_file") & (symbols == F.col("hit_proteins")))
-    status = (e.groupBy("file_path").agg(F.count("*").alias("genomes"),
-                                         F.count_if(~F.col("_passes")).alias("failing"))
+    passes = F.col("has_hit_file") & (symbols == F.col("hit_proteins"))
+    # The status comes from a narrow plan (names and protein lists only), so
+    # the wide rows are read once, by the write.
+    narrow = E.with_hit_arrays(genomes, lines, "last", keep_columns=False)
+    status = (narrow.groupBy("file_path").agg(F.count("*").alias("genomes"),
+                                              F.count_if(~passes).alias("failing"))
               .withColumn("passed", F.col("failing") == 0))
+    e = E.with_hit_arrays(genomes, lines, "last", keep_columns=True).withColumn("_passes", passes)
     if policy == "file":
-        # The window shares its file_path partitioning with the mirrored
-        # writer, so the wide rows are shuffled by file only once.
-        failing = F.count_if(~F.col("_passes")).over(Window.partitionBy("file_path"))
-        keep = e.withColumn("_failing", failing).where(F.col("_failing") == 0).drop("_failing")
+        # One row per file: AQE broadcasts it when small, else a semi join
+        # whose skewed partitions are split.
+        keep = e.join(status.where("passed").select("file_path"), "file_path", "left_semi")
     else:
         keep = e.where("_passes")
     return keep.drop("_passes", "has_hit_file", "hit_proteins", "matched"), status
