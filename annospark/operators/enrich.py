@@ -26,8 +26,9 @@ def _non_null(array_col: str) -> Column:
     return F.expr(f"size(filter({array_col}, x -> x IS NOT NULL))")
 
 
-def with_hit_arrays(genomes: DataFrame, lines: DataFrame, rule: str = "last",
-                    keep_columns: bool = True, missing: str = "null") -> DataFrame:
+def with_hit_arrays(genomes: DataFrame, lines: DataFrame | None, rule: str = "last",
+                    keep_columns: bool = True, missing: str = "null",
+                    maps: DataFrame | None = None) -> DataFrame:
     """Genome rows with the flat list, the seven hit arrays and helper columns.
 
     Earlier annotation columns are dropped first.  Adds
@@ -36,12 +37,15 @@ def with_hit_arrays(genomes: DataFrame, lines: DataFrame, rule: str = "last",
     and ``hit_proteins``.  With ``keep_columns`` every other input column
     passes through unchanged.  ``missing`` decides what a genome without a
     hit file gets: ``null`` arrays, or ``error`` to fail the job naming it.
+    ``maps`` are hit maps built before (see :func:`hit_maps`); without them
+    they are built from ``lines``.
     """
     if missing not in ("null", "error"):
         raise ValueError("missing must be 'null' or 'error'")
     base = genomes.drop(*[c for c in EARLIER_ENRICH_COLUMNS if c in genomes.columns])
     flat = downstream_flat_ids(base)
-    maps = hit_maps(lines, rule)
+    if maps is None:
+        maps = hit_maps(lines, rule)
     others = [c for c in base.columns if c != "protein_id_flattened"] if keep_columns \
         else ["genome_name", "file_path"]
     staged = (base.select(*others, flat.alias("protein_id_flattened"))
