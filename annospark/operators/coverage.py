@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annospark.functions.paths import is_result_name, last_part, parent_folder, result_genome
+from annospark.operators.lookup import sized_broadcast
 from annospark.schemas import DONE_STATUSES
 
 
@@ -167,8 +168,8 @@ def result_size_counts(listing: DataFrame) -> DataFrame:
 def repair_targets(genomes: DataFrame, listing: DataFrame, organisms: DataFrame) -> DataFrame:
     """Per genome file holding missing genomes: folder, tool organism, sorted names.
 
-    The organism table is a fixed species map (a dozen rows), so it is
-    broadcast.
+    The organism table is a fixed species map (a dozen rows); it is
+    broadcast after its size is checked.
     """
     names = result_manifest(listing).select("genome_name").distinct()
     missing = (genomes.select("file_path", "species_dir", "genome_name").distinct()
@@ -176,7 +177,7 @@ def repair_targets(genomes: DataFrame, listing: DataFrame, organisms: DataFrame)
     per_file = missing.groupBy("file_path").agg(
         F.min("species_dir").alias("species_dir"),
         F.array_sort(F.collect_set("genome_name")).alias("genomes"))
-    orgs = F.broadcast(organisms.select("species_dir", "tool_organism"))
+    orgs = sized_broadcast(organisms.select("species_dir", "tool_organism"))
     return (per_file.join(orgs, "species_dir", "left")
             .select("file_path", "species_dir", "tool_organism", "genomes",
                     F.size("genomes").alias("n")))

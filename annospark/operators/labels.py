@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annospark.operators.lookup import sized_broadcast
 from annospark.schemas import NOT_FOUND
 
 
@@ -44,7 +45,7 @@ def species_check(genomes: DataFrame, labels: DataFrame, organisms: DataFrame) -
     pairs = (genomes.select("genome_name", "species_dir", "file_path").distinct()
              .groupBy("genome_name", "species_dir")
              .agg(F.array_sort(F.collect_list("file_path")).alias("files")))
-    orgs = F.broadcast(organisms.select("species_dir", "label_species"))
+    orgs = sized_broadcast(organisms.select("species_dir", "label_species"))
     j = pairs.join(first, "genome_name", "left").join(orgs, "species_dir", "left")
     label = F.coalesce("label", F.lit(NOT_FOUND))
     expected = F.coalesce("label_species", "species_dir")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from annospark.operators import dedup as D
 from annospark.operators import runlog as R
+from annospark.operators.lookup import sized_broadcast
 from annospark.plans.sqlparts import ASSEMBLY_CTE, PAIRS_CTE, RESULTS_CTE, with_ctes
 from annospark.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def species_translation(spark: SparkSession, base: str) -> DataFrame:
     orgs = read_table(spark, base, "organisms")
     valid = orgs.agg(F.array_join(F.array_sort(F.collect_list("species_dir")), ", ")).scalar()
     per = (a.groupBy("species_dir").agg(F.count_distinct("genome_name").alias("genomes"))
-           .join(F.broadcast(orgs.select("species_dir", "tool_organism")), "species_dir", "left"))
+           .join(sized_broadcast(orgs.select("species_dir", "tool_organism")), "species_dir", "left"))
     checked = F.when(F.col("tool_organism").isNull(), F.raise_error(F.concat(
         F.lit("unknown species folder '"), F.col("species_dir"), F.lit("'; valid folders: "), valid)))
     return per.select("species_dir", F.coalesce("tool_organism", checked.cast("string")).alias("tool_organism"),

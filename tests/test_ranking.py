@@ -43,3 +43,4 @@ def test_rank_within_matches_window(spark):
            for r in rank_within(df, "grp", [F.col("name").cast("binary")], partitions=7).collect()}
     assert got == _plain(df, [F.col("name").cast("binary")])
     assert sorted(v[0] for k, v in got.items() if k[0] == "small") == [0, 1, 2]
+
