@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Call-site capture for error messages costs several JVM round trips per
+    # column function while a plan is built; the jobs build plans of
+    # hundreds of expressions, so it is off (errors still name the failing
+    # expression, without the Python line).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
