@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annospark.functions.paths import in_result_folder, is_result_name, result_genome
-from annospark.schemas import ENRICH_FIELDS, HEADER_RENAMES, HIT_FIELDS, NA, RAW_HIT_HEADER, RESULT_FOLDER
+from annospark.schemas import (
+    ENRICH_FIELDS, HEADER_RENAMES, HIT_FIELDS, NA, RAW_HIT_HEADER, RERUN_FOLDER, RESULT_FOLDER,
+)
 
 HIT_COLUMNS = [name for name, _, _, _ in HIT_FIELDS]
 
@@ -172,6 +174,45 @@ def hit_maps(lines: DataFrame, rule: str = "last", folder: str = RESULT_FOLDER)
     return per_genome.withColumn("hit_proteins", F.size("hit_map").cast("bigint"))
 
 
+def rerun_differences(lines: DataFrame, original: str = RESULT_FOLDER,
+                      rerun: str = RERUN_FOLDER) -> DataFrame:
+    """Per genome with an accepted hit file in both folders: how the rerun differs.
+
+    Each folder's hits are reduced to the last hit per protein (as the
+    positional enrichment does); the two winner sets are full-outer-joined
+    on ``(genome, protein)``.  Columns: ``genome_name``, ``original_lines``,
+    ``rerun_lines`` (hit lines after the header), ``only_original``,
+    ``only_rerun`` (proteins hit in one folder only), ``symbol_changed``
+    (proteins whose winning symbol differs, null-safe) and ``same``.
+    """
+    fields = ["protein_id", "element_symbol"]
+    sides = {}
+    for tag, folder in (("o", original), ("r", rerun)):
+        heads, hits = _parse(lines, folder, fields)
+        sides[tag] = (heads.select("genome_name").distinct(),
+                      hits.groupBy("genome_name").agg(F.count("*").alias(f"{tag}_lines")),
+                      keep_hit(hits, "last", ["element_symbol"]).select(
+                          "genome_name", "protein_id", F.col("element_symbol").alias(f"{tag}_sym"),
+                          F.lit(True).alias(tag)))
+    both = sides["o"][0].join(sides["r"][0], "genome_name", "inner")
+    pairs = (sides["o"][2].join(both, "genome_name", "left_semi")
+             .join(sides["r"][2].join(both, "genome_name", "left_semi"), ["genome_name", "protein_id"], "full"))
+    per = pairs.groupBy("genome_name").agg(
+        F.count_if(F.col("o").isNotNull() & F.col("r").isNull()).alias("only_original"),
+        F.count_if(F.col("r").isNotNull() & F.col("o").isNull()).alias("only_rerun"),
+        F.count_if(F.col("o").isNotNull() & F.col("r").isNotNull()
+                   & ~F.col("o_sym").eqNullSafe(F.col("r_sym"))).alias("symbol_changed"))
+    zero = F.lit(0).cast("bigint")
+    out = (both.join(sides["o"][1], "genome_name", "left").join(sides["r"][1], "genome_name", "left")
+           .join(per, "genome_name", "left")
+           .select("genome_name",
+                   *[F.coalesce(c, zero).cast("bigint").alias(name) for c, name in (
+                       ("o_lines", "original_lines"), ("r_lines", "rerun_lines"),
+                       ("only_original", "only_original"), ("only_rerun", "only_rerun"),
+                       ("symbol_changed", "symbol_changed"))]))
+    return out.withColumn("same", (F.col("only_original") + F.col("only_rerun") + F.col("symbol_changed")) == 0)
+
+
 def validate_hit_files(lines: DataFrame) -> DataFrame:
     """Per hit file (any folder): header kind, column count, bad lines, missing names.
 

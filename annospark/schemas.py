@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 RESULT_SUFFIX = "_amr_results.tsv"
 # Folder holding the hit result files of a species.
 RESULT_FOLDER = "amr_results"
+# Folder holding the hit files of genomes annotated a second time.
+RERUN_FOLDER = "amr_results_rerun"
 
 # Canonical hit attributes: (canonical name, raw header name, renamed header
 # name, type).  The hit tool writes the raw names; a renaming step writes the
