@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     # hundreds of expressions, so it is off (errors still name the failing
     # expression, without the Python line).
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Remove checkpoint files once the checkpointed data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
