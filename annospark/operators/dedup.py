@@ -76,33 +76,59 @@ def first_seen_genome_scope(genomes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def first_seen_chunk_scope(genomes: DataFrame, k: int = 5) -> DataFrame:
-    """FASTA records where a protein seen in an earlier genome of the chunk is skipped.
-
-    Chunks as :func:`chunk_assignment`; a protein is kept only at its first
-    occurrence in the chunk ordered by ``file_row`` then position.  Columns:
-    ``genome_name, file_path, chunk, ord, protein_id, sequence, record``.
-    """
-    chunks = chunk_assignment(genomes, k)
+def _chunk_winners(genomes: DataFrame, chunks: DataFrame, with_sequence: bool = True) -> DataFrame:
+    """First occurrence of every protein id per file chunk: ``file_path, chunk, protein_id`` and its place."""
     pairs = (protein_pairs(genomes).where(F.col("protein_id").isNotNull())
              .join(chunks, ["file_path", "file_row", "genome_name"], "inner"))
-    key = F.struct("file_row", "contig", "idx", "genome_name", "sequence")
-    kept = (pairs.groupBy("file_path", "chunk", "protein_id")
-            .agg(F.min(key).alias("w"))
+    fields = ["file_row", "contig", "idx", "genome_name"] + (["sequence"] if with_sequence else [])
+    return (pairs.groupBy("file_path", "chunk", "protein_id")
+            .agg(F.min(F.struct(*fields)).alias("w"))
             .select("file_path", "chunk", "protein_id", "w.*"))
+
+
+def first_seen_chunk_scope(genomes: DataFrame, k: int = 5, chunks: DataFrame | None = None) -> DataFrame:
+    """FASTA records where a protein seen in an earlier genome of the chunk is skipped.
+
+    Chunks as :func:`chunk_assignment` (or the ``chunks`` given); a protein
+    is kept only at its first occurrence in the chunk ordered by
+    ``file_row`` then position.  Columns: ``genome_name, file_path, chunk,
+    ord, protein_id, sequence, record``.
+    """
+    kept = _chunk_winners(genomes, chunks if chunks is not None else chunk_assignment(genomes, k))
     return (_number_within_genome(kept)
             .select("genome_name", "file_path", "chunk", "ord", "protein_id", "sequence",
                     _fasta(F.col("protein_id"), F.col("sequence")).alias("record")))
 
 
+def chunk_scope_units(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Distinct ``(genome_name, file_path)`` units keeping at least one protein under chunk scope.
+
+    The same winners as :func:`first_seen_chunk_scope`, found without
+    carrying sequences through the shuffle.
+    """
+    return _chunk_winners(genomes, chunks, with_sequence=False).select("genome_name", "file_path").distinct()
+
+
+def units_with_pairs(genomes: DataFrame) -> DataFrame:
+    """Distinct ``(genome_name, file_path)`` units holding at least one paired, non-null protein id.
+
+    Decided inside each genome row (no explode); under per-genome first-seen
+    dedupe these are exactly the units that submit a protein.
+    """
+    has = F.exists(paired_proteins("protein_id", "protein_sequence"), lambda x: x["protein_id"].isNotNull())
+    return (genomes.select("genome_name", "file_path", has.alias("p")).where("p")
+            .select("genome_name", "file_path").distinct())
+
+
 def skipped_units(genomes: DataFrame, kept: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
     """Genome units that submit no protein, with the reason.
 
     ``no_proteins`` when the unit had no paired protein at all, else
-    ``all_seen_before``.  ``kept`` is the output of a first-seen job.
+    ``all_seen_before``.  ``kept`` holds the ``(genome_name, file_path)``
+    units that submit a protein (the output of a first-seen job, or
+    :func:`units_with_pairs` / :func:`chunk_scope_units`).
     """
-    paired = (protein_pairs(genomes).where(F.col("protein_id").isNotNull())
-              .select("genome_name", "file_path").distinct().withColumn("has_pairs", F.lit(True)))
+    paired = units_with_pairs(genomes).withColumn("has_pairs", F.lit(True))
     units = genomes.select("genome_name", "file_path").distinct()
     if chunks is not None:
         units = units.join(chunks.select("genome_name", "file_path", "chunk").distinct(),

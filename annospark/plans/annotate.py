@@ -34,13 +34,14 @@ def annotate_fasta_chunk_scope(spark: SparkSession, base: str, k: int = 5) -> Da
 def genomes_skipped_genome_scope(spark: SparkSession, base: str) -> DataFrame:
     """Genome units that submit no protein under per-genome dedupe."""
     a = _assemblies(spark, base)
-    return D.skipped_units(a, D.first_seen_genome_scope(a))
+    return D.skipped_units(a, D.units_with_pairs(a))
 
 
 def genomes_skipped_chunk_scope(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Genome units that submit no protein under chunk-scope dedupe, with the reason."""
     a = _assemblies(spark, base)
-    return D.skipped_units(a, D.first_seen_chunk_scope(a, k), D.chunk_assignment(a, k))
+    chunks = D.chunk_assignment(a, k)
+    return D.skipped_units(a, D.chunk_scope_units(a, chunks), chunks)
 
 
 def chunk_assignment(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
