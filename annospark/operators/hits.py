@@ -69,20 +69,21 @@ def hit_file_headers(lines: DataFrame, folder: str = RESULT_FOLDER) -> DataFrame
     attribute (null when the header lacks it); ``accepted`` is false for
     files whose header has no protein id column.
     """
-    heads = result_lines(lines, folder).where(F.col("line_no") == 1)
-    return (heads.select("genome_name", F.col("file_path").alias("source_path"),
-                         _fields("line").alias("header"))
-            .withColumn("ix", _header_positions("header"))
-            .withColumn("accepted", F.col("ix.protein_id").isNotNull()))
+    keep = is_result_name("file_path") & in_result_folder("file_path", folder) & (F.col("line_no") == 1)
+    header = _FIELDS_SQL.format(line="line")
+    return lines.where(keep).select(
+        result_genome("file_path").alias("genome_name"), F.col("file_path").alias("source_path"),
+        F.expr(header).alias("header"), _header_positions(header).alias("ix"),
+        F.expr(f"{_position_sql(header, 'Protein id', 'protein_id')} IS NOT NULL").alias("accepted"))
 
 
 def _parse(lines: DataFrame, folder: str, fields: list[str] | None) -> tuple[DataFrame, DataFrame]:
     """(accepted headers, typed hits) from one set of lines."""
     wanted = [f for f in HIT_FIELDS if fields is None or f[0] in fields]
     heads = hit_file_headers(lines, folder).where("accepted").select("genome_name", "source_path", "ix")
-    body = (result_lines(lines, folder).where(F.col("line_no") > 1)
-            .select(F.col("file_path").alias("source_path"),
-                    F.col("line_no").cast("int").alias("hit_ord"), _fields("line").alias("f")))
+    keep = is_result_name("file_path") & in_result_folder("file_path", folder) & (F.col("line_no") > 1)
+    body = lines.where(keep).select(F.col("file_path").alias("source_path"),
+                                    F.col("line_no").cast("int").alias("hit_ord"), _fields("line").alias("f"))
     joined = body.join(heads, "source_path", "inner")
     return heads, joined.select("genome_name", "source_path", "hit_ord", *_typed_values(wanted))
 
