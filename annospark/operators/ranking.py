@@ -64,10 +64,13 @@ def rank_by_position(df: DataFrame, group: str, position: str, tiebreak: list[st
     bucket holds at most ``width`` rows however large the group is.  The
     rows are shuffled once, by ``(group, bucket)``; copies are removed,
     numbered and counted on that same partitioning, and only the bucket
-    counts (one row per bucket) are shuffled again for the offsets.
+    counts (one row per bucket) are shuffled again for the offsets.  The
+    group column must not be null.
     """
     order = [position, *(tiebreak or [])]
-    bucketed = (df.withColumn("_b", F.floor(F.col(position) / F.lit(width)))
+    # A null position ranks first (as in an ascending window), so it gets bucket -1.
+    bucket = F.coalesce(F.floor(F.col(position) / F.lit(width)), F.lit(-1).cast("long"))
+    bucketed = (df.withColumn("_b", bucket)
                 .repartition(group, "_b").distinct())
     local = bucketed.withColumn(
         "_lr", F.row_number().over(Window.partitionBy(group, "_b").orderBy(*order)) - 1)

@@ -18,6 +18,8 @@ def _frame(spark):
     rows += [("small", p * 7, f"s{p}") for p in (5, 1, 3)]
     rows += [("one", 42, "only")]
     rows += [("big", 1, "g00000"), ("small", 7, "s1")]
+    # a row without a position ranks first in its group
+    rows += [("small", None, "s-")]
     return spark.createDataFrame(rows, "grp string, pos int, name string").repartition(5)
 
 
@@ -42,5 +44,5 @@ def test_rank_within_matches_window(spark):
     got = {(r.grp, r.pos, r.name): (r.r, r.n)
            for r in rank_within(df, "grp", [F.col("name").cast("binary")], partitions=7).collect()}
     assert got == _plain(df, [F.col("name").cast("binary")])
-    assert sorted(v[0] for k, v in got.items() if k[0] == "small") == [0, 1, 2]
+    assert sorted(v[0] for k, v in got.items() if k[0] == "small") == [0, 1, 2, 3]
 
