@@ -71,9 +71,11 @@ def first_seen_genome_scope(genomes: DataFrame) -> DataFrame:
         "x -> named_struct('contig', x.contig, 'idx', x.idx, 'protein_id', x.protein_id, 'sequence', x.sequence)))")
     kept = (genomes.select("genome_name", "file_path", by_id.alias("s"))
             .select("genome_name", "file_path", F.posexplode(firsts).alias("ord", "r")))
-    return (kept.select("genome_name", "file_path", F.col("ord").cast("int"), "r.protein_id", "r.sequence",
-                        _fasta(F.col("r.protein_id"), F.col("r.sequence")).alias("record"))
-            .distinct())
+    # Copies are dropped before the record text is built, so each sequence
+    # crosses the shuffle once.
+    return (kept.select("genome_name", "file_path", F.col("ord").cast("int"), "r.protein_id", "r.sequence")
+            .distinct()
+            .withColumn("record", _fasta(F.col("protein_id"), F.col("sequence"))))
 
 
 def _chunk_winners(genomes: DataFrame, chunks: DataFrame, with_sequence: bool = True) -> DataFrame:
