@@ -43,8 +43,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder
-    already set on the context).  Only when neither is set, as in a local
-    test session, a fresh temporary folder is made and registered.
+    already set on the context).  Only a local session (``local`` master,
+    as in tests) without either gets a fresh temporary folder; on a cluster
+    a machine-local folder would not survive the loss of an executor, so
+    the setting is required there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +55,9 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3); "
+                           "checkpoints and intermediate tables are written there")
     local = tempfile.mkdtemp(prefix="annospark-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
