@@ -19,6 +19,11 @@ DEFAULT_CONF = {
     # hundreds of expressions, so it is off (errors still name the failing
     # expression, without the Python line).
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state (latest status per genome and file, seen result paths)
+    # grows with the inputs; RocksDB keeps it on local disk instead of the
+    # executor heap, and its snapshots go to the checkpoint folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Remove checkpoint files once the checkpointed data is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
