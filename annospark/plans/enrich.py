@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annospark.operators import enrich as E
+from annospark.operators.hits import hit_maps
 from annospark.plans.sqlparts import DOWNSTREAM_FLAT_CTE, HITS_CTE, KEEP_CTE, with_ctes
 from annospark.schemas import ENRICH_FIELDS
 from annospark.sources.tables import read_table
@@ -89,11 +90,12 @@ def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") ->
     passes = F.col("has_hit_file") & (symbols == F.col("hit_proteins"))
     # The status comes from a narrow plan (names and protein lists only), so
     # the wide rows are read once, by the write.
-    narrow = E.with_hit_arrays(genomes, lines, "last", keep_columns=False)
+    maps = hit_maps(lines, "last")
+    narrow = E.with_hit_arrays(genomes, None, "last", keep_columns=False, maps=maps)
     status = (narrow.groupBy("file_path").agg(F.count("*").alias("genomes"),
                                               F.count_if(~passes).alias("failing"))
               .withColumn("passed", F.col("failing") == 0))
-    e = E.with_hit_arrays(genomes, lines, "last", keep_columns=True).withColumn("_passes", passes)
+    e = E.with_hit_arrays(genomes, None, "last", keep_columns=True, maps=maps).withColumn("_passes", passes)
     if policy == "file":
         # One row per file: AQE broadcasts it when small, else a semi join
         # whose skewed partitions are split.
