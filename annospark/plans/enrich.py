@@ -203,7 +203,7 @@ def rewrite_in_place(spark: SparkSession, table_root: str, lines: DataFrame, pol
 
     The published version is read, enriched (files, or genomes, that fail
     the hit count check keep their rows as they were, with the new columns
-    null) and written as a new version beside it; the pointer then switches
+    null) and written as a new version beside it; a new pointer then switches
     to it in one step.  Returns the new version's name.
     """
     from annospark.sinks.writers import read_staged, staged_replace
