@@ -184,9 +184,12 @@ def repair_targets(genomes: DataFrame, listing: DataFrame, organisms: DataFrame)
 
 
 def genome_locations(genomes: DataFrame) -> DataFrame:
-    """Per genome: sorted distinct files holding it and their number."""
-    return (genomes.select("genome_name", "file_path").distinct()
-            .groupBy("genome_name").agg(F.array_sort(F.collect_list("file_path")).alias("files"))
+    """Per genome: sorted distinct files holding it and their number.
+
+    One aggregation: ``collect_set`` drops row copies map-side, so a genome
+    whose row is copied many times still sends each task's few file names.
+    """
+    return (genomes.groupBy("genome_name").agg(F.array_sort(F.collect_set("file_path")).alias("files"))
             .withColumn("n_files", F.size("files")))
 
 
