@@ -42,9 +42,8 @@ def species_check(genomes: DataFrame, labels: DataFrame, organisms: DataFrame) -
     genome files holding the genome under that folder.
     """
     first = first_labels(labels).select("genome_name", F.col("species").alias("label"))
-    pairs = (genomes.select("genome_name", "species_dir", "file_path").distinct()
-             .groupBy("genome_name", "species_dir")
-             .agg(F.array_sort(F.collect_list("file_path")).alias("files")))
+    pairs = (genomes.groupBy("genome_name", "species_dir")
+             .agg(F.array_sort(F.collect_set("file_path")).alias("files")))
     orgs = sized_broadcast(organisms.select("species_dir", "label_species"))
     j = pairs.join(first, "genome_name", "left").join(orgs, "species_dir", "left")
     label = F.coalesce("label", F.lit(NOT_FOUND))
