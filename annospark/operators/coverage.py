@@ -172,8 +172,7 @@ def repair_targets(genomes: DataFrame, listing: DataFrame, organisms: DataFrame)
     broadcast after its size is checked.
     """
     names = result_manifest(listing).select("genome_name").distinct()
-    missing = (genomes.select("file_path", "species_dir", "genome_name").distinct()
-               .join(names, "genome_name", "left_anti"))
+    missing = genomes.select("file_path", "species_dir", "genome_name").join(names, "genome_name", "left_anti")
     per_file = missing.groupBy("file_path").agg(
         F.min("species_dir").alias("species_dir"),
         F.array_sort(F.collect_set("genome_name")).alias("genomes"))
