@@ -122,13 +122,17 @@ def _logistic(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[floa
     return float(weight[0]), float(weight[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, min_z: float = 3.5, cost: float = 0.5,
-                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, min_z: float = 3.5,
+                 min_score: float = 2.0, cost: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic") -> ToxicityModel:
     """Learn a model from texts with labels 0 or 1.
 
     At most ``max_labelled`` labelled rows are used, picked by a hash of their
     ids; that bounds the model and what is sent to the driver and to the tasks.
-    Equal texts count once.  Without labels of both kinds the model finds
+    Equal texts count once.  Words count that are clearly more frequent in toxic
+    texts: by ``min_z`` standard errors, and by log-odds of ``min_score`` after
+    one such error is taken off; common words that repeat then add up to nothing.
+    Without labels of both kinds the model finds
     nothing and gives every text a low probability.
     """
     picked = (labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
@@ -148,7 +152,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000,
     odds = lambda column, n: F.log((F.col(column) + prior) / (n + 11 - F.col(column) - prior))
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     strong = (counted.withColumn("score", odds("toxic", sizes[1]) - odds("clean", sizes[0])).withColumn("spread", spread)
-              .where(F.col("score") >= min_z * F.col("spread")).select("word", "clean", (F.col("score") - F.col("spread")).alias("score")))
+              .where(F.col("score") >= min_z * F.col("spread")).withColumn("score", F.col("score") - F.col("spread"))
+              .where(F.col("score") >= min_score).select("word", "clean", "score"))
     rows = strong.collect()
     if not rows:
         return ToxicityModel(intercept=math.log(sizes[1] / sizes[0]))
