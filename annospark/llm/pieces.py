@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # A space before further white space or the end of the text: how such a run
@@ -21,8 +23,12 @@ _RUN_OF_SPACE = re.compile(rb" (?:[\t-\r ]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[
                            rb"|\xe2\x81\x9f|\xe3\x80\x80|\Z)")
 
 
+# How byte-level vocabularies of this family split a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return array("I", ids).tobytes()
 
 
 def as_ids(data: bytes) -> list[int]:
@@ -83,12 +89,33 @@ class PieceIds:
                 for k, x in enumerate(np.split(ids, np.flatnonzero(ids == self.mark_id)))]
 
 
+def _byte_pairs(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The byte-level vocabulary of ``tokenizer`` for a library that encodes short pieces several times as fast."""
+    # Such vocabularies write printable bytes as themselves and all others as the characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
+             if token not in {t.content for t in tokenizer.get_added_tokens_decoder().values()}}
+    return tiktoken.Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+class _SpacedPieceIds(PieceIds):
+    def __init__(self, tokenizer: Tokenizer, pairs: tiktoken.Encoding, prefix: str = ""):
+        super().__init__(tokenizer, prefix)
+        self.pairs = pairs
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [as_bytes(self.pairs.encode_ordinary(t)) for t in texts]
+
+
 class SpacedTextIds:
     """Ids of whole texts for byte-level vocabularies in which a word carries the space before it."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.first, self.rest = PieceIds(tokenizer), PieceIds(tokenizer, " ")
+        pairs = _byte_pairs(tokenizer)
+        self.first, self.rest = _SpacedPieceIds(tokenizer, pairs), _SpacedPieceIds(tokenizer, pairs, " ")
         self.marks = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def of(self, text: str) -> bytes:
