@@ -113,7 +113,7 @@ def parse_hit_texts(texts: DataFrame, fields: list[str] | None = None) -> DataFr
     wanted = [f for f in HIT_FIELDS if fields is None or f[0] in fields]
     staged = texts.select(
         result_genome("file_path").alias("genome_name"), F.col("file_path").alias("source_path"),
-        F.expr(r"split(regexp_replace(text, '\n$', ''), '\n', -1)").alias("lines"))
+        F.expr(r"split(regexp_replace(text, '\n\\z', ''), '\n', -1)").alias("lines"))
     staged = staged.withColumn("ix", _header_positions(_FIELDS_SQL.format(line="lines[0]")))
     body = (staged.where(F.col("ix.protein_id").isNotNull())
             .select("genome_name", "source_path", "ix",

@@ -99,7 +99,7 @@ def annotate_run_summary(run_log: DataFrame, lines: DataFrame) -> DataFrame:
     groups = with_lines(final_states(run_log, ["file_path", "chunk_id", "genome_name"]))
     per_group = rollup(groups, ["file_path", "chunk_id"])
     pairs = with_lines(final_states(run_log, ["file_path", "genome_name"]))
-    whole = rollup(pairs.withColumn("k", F.lit(1)), ["k"]).drop("hit_lines")
+    whole = rollup(pairs, []).drop("hit_lines")
     whole_lines = (pairs.where(hits).select("result_file", "lines").distinct()
                    .agg(F.sum("lines").alias("hit_lines")))
     whole = whole.select(F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("int").alias("chunk_id"),

@@ -128,9 +128,12 @@ def check_then_locate(spark: SparkSession, base: str) -> DataFrame:
     the error message.
     """
     checked = species_check_locate(spark, base)
-    wrong = L.wrong_species_breakdown(checked).orderBy(F.desc("genomes")).limit(50).collect()
+    breakdown = L.wrong_species_breakdown(checked)
+    wrong = breakdown.orderBy(F.desc("genomes"), "species_dir", "label").limit(50).collect()
     if wrong:
         detail = ", ".join(f"{r['species_dir']}:{r['label']}={r['genomes']}" for r in wrong)
+        if more := breakdown.count() - len(wrong):
+            detail += f" and {more} more labels"
         raise WrongSpecies(f"genomes with a wrong species label: {detail}")
     return checked.select("genome_name", "species_dir", "files")
 

@@ -83,12 +83,6 @@ LABEL_SCHEMA = T.StructType([
     T.StructField("species", T.StringType()),
 ])
 
-HIT_LINE_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType(), False),
-    T.StructField("line_no", T.IntegerType(), False),
-    T.StructField("line", T.StringType(), False),
-])
-
 LISTING_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), False),
     T.StructField("size_bytes", T.LongType(), False),

@@ -1,14 +1,15 @@
 """Named tables stored as ``<folder>/<name>.parquet``.
 
 The tables of an annotation workspace have fixed layouts, declared below in
-Spark DDL.  Reading with the declared schema skips schema inference (no
-footer reads across the files of a large table) and fails early on a table
-whose columns drifted; ``infer=True`` reads whatever layout the files have.
+Spark DDL.  A table keeps whatever further columns its files have.  Columns
+that only some files carry are optional and null where absent; any other
+absent column stays absent, so that a job that needs it says so.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Column layout of every workspace table.
 TABLE_SCHEMAS = {
@@ -29,14 +30,20 @@ TABLE_SCHEMAS = {
 
 TABLES = tuple(TABLE_SCHEMAS)
 
+OPTIONAL_COLUMNS = {"annotated_genomes": ("protein_id_flattened", "gene_names", "gene_products", "genome_embedding")}
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, infer: bool = False) -> DataFrame:
-    """Read one named table; parquet gives column pruning and filter pushdown."""
-    reader = spark.read
-    if not infer and name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one named table: all columns of its files, declared ones in their declared types."""
+    path = table_path(base, name)
+    found = spark.read.parquet(path).schema
+    if name not in TABLE_SCHEMAS:
+        return spark.read.schema(found).parquet(path)
+    declared = {f.name: f for f in T.StructType.fromDDL(TABLE_SCHEMAS[name])}
+    there = {f.name for f in found}
+    fields = [f for f in declared.values() if f.name in there or f.name in OPTIONAL_COLUMNS.get(name, ())]
+    return spark.read.schema(T.StructType(fields + [f for f in found if f.name not in declared])).parquet(path)
