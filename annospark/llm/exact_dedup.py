@@ -114,6 +114,10 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")), "exact-dedup")
     keyed = docs.withColumn("_digest_here", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     same = (keyed["_digest_here"] == fate["_digest"]) & keyed[id_col].eqNullSafe(fate["_id"])
-    once = keyed.join(fate.where("not _kept or _rows > 1"), same, "left_anti").select(*names)
-    again = keyed.join(fate.where("_kept and _rows > 1"), same, "left_semi")
+    # The list of copies grows with the documents, so it is joined by sorting at every size, never broadcast.
+    once = keyed.join(fate.where("not _kept or _rows > 1").hint("merge"), same, "left_anti").select(*names)
+    repeats = fate.where("_kept and _rows > 1")
+    if repeats.isEmpty():
+        return once
+    again = keyed.join(repeats.hint("merge"), same, "left_semi")
     return once.unionByName(again.dropDuplicates([id_col, "_digest_here"]).select(*names))
