@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annospark.functions.nested import paired_proteins
-from annospark.operators.proteins import protein_pairs
+from annospark.operators.proteins import once_per_row
 from annospark.operators.ranking import rank_by_position
 
 
@@ -45,7 +45,7 @@ def _fasta(protein_id, sequence):
 
 def _number_within_genome(kept: DataFrame) -> DataFrame:
     """0-based rank of kept proteins within their genome, in contig-then-gene order."""
-    w = Window.partitionBy("genome_name", "file_path").orderBy("contig", "idx")
+    w = Window.partitionBy("genome_name", "file_path").orderBy("contig", "idx", "file_row")
     return kept.withColumn("ord", (F.row_number().over(w) - 1).cast("int"))
 
 
@@ -56,8 +56,8 @@ def first_seen_genome_scope(genomes: DataFrame) -> DataFrame:
     all its proteins, so the first-seen rule is applied inside the row: the
     paired proteins are sorted by (id, position), an entry is kept when its
     id differs from the one before it, and the kept entries are put back in
-    position order.  No shuffle is needed for the rule itself; the final
-    ``distinct`` only removes row copies.  Columns: ``genome_name,
+    position order.  Only genomes with several rows in a file are shuffled,
+    to drop row copies.  Columns: ``genome_name,
     file_path, ord, protein_id, sequence, record``.
     """
     pairs = paired_proteins("protein_id", "protein_sequence")
@@ -69,22 +69,30 @@ def first_seen_genome_scope(genomes: DataFrame) -> DataFrame:
         "array_sort(transform(filter(s, (x, i) -> CASE WHEN i = 0 THEN true "
         "ELSE element_at(s, i).protein_id != x.protein_id END), "
         "x -> named_struct('contig', x.contig, 'idx', x.idx, 'protein_id', x.protein_id, 'sequence', x.sequence)))")
-    kept = (genomes.select("genome_name", "file_path", by_id.alias("s"))
-            .select("genome_name", "file_path", F.posexplode(firsts).alias("ord", "r")))
-    # Copies are dropped before the record text is built, so each sequence
-    # crosses the shuffle once.
-    return (kept.select("genome_name", "file_path", F.col("ord").cast("int"), "r.protein_id", "r.sequence")
-            .distinct()
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return (rows.select("genome_name", "file_path", by_id.alias("s"))
+                .select("genome_name", "file_path", F.posexplode(firsts).alias("ord", "r"))
+                .select("genome_name", "file_path", F.col("ord").cast("int"), "r.protein_id", "r.sequence"))
+
+    return (once_per_row(genomes, kept, ["genome_name", "file_path"])
             .withColumn("record", _fasta(F.col("protein_id"), F.col("sequence"))))
 
 
-def _chunk_winners(genomes: DataFrame, chunks: DataFrame, with_sequence: bool = True) -> DataFrame:
-    """First occurrence of every protein id per file chunk: ``file_path, chunk, protein_id`` and its place."""
-    pairs = (protein_pairs(genomes).where(F.col("protein_id").isNotNull())
-             .join(chunks, ["file_path", "file_row", "genome_name"], "inner"))
-    fields = ["file_row", "contig", "idx", "genome_name"] + (["sequence"] if with_sequence else [])
-    return (pairs.groupBy("file_path", "chunk", "protein_id")
-            .agg(F.min(F.struct(*fields)).alias("w"))
+def _chunk_winners(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
+    """First occurrence of every protein id per file chunk: ``file_path, chunk, protein_id`` and its place.
+
+    The chunk is joined to whole genome rows that hold ids only; sequences
+    stay behind.
+    """
+    places = F.transform(
+        F.filter(paired_proteins("protein_id", "protein_sequence"), lambda x: x["protein_id"].isNotNull()),
+        lambda x: F.struct(x["protein_id"].alias("protein_id"), x["contig"].alias("contig"), x["idx"].alias("idx")))
+    rows = (genomes.select("file_path", "file_row", "genome_name", places.alias("places"))
+            .join(chunks, ["file_path", "file_row", "genome_name"], "inner"))
+    return (rows.select("file_path", "chunk", "file_row", "genome_name", F.inline("places"))
+            .groupBy("file_path", "chunk", "protein_id")
+            .agg(F.min(F.struct("file_row", "contig", "idx", "genome_name")).alias("w"))
             .select("file_path", "chunk", "protein_id", "w.*"))
 
 
@@ -95,11 +103,18 @@ def first_seen_chunk_scope(genomes: DataFrame, k: int = 5, chunks: DataFrame | N
     is kept only at its first occurrence in the chunk ordered by
     ``file_row`` then position.  Columns: ``genome_name, file_path, chunk,
     ord, protein_id, sequence, record``.
+
+    The places of kept proteins are found without sequences, gathered per
+    genome row and joined to it once; the sequences are then picked inside the row.
     """
-    kept = _chunk_winners(genomes, chunks if chunks is not None else chunk_assignment(genomes, k))
-    return (_number_within_genome(kept)
-            .select("genome_name", "file_path", "chunk", "ord", "protein_id", "sequence",
-                    _fasta(F.col("protein_id"), F.col("sequence")).alias("record")))
+    kept = _number_within_genome(_chunk_winners(genomes, chunks if chunks is not None else chunk_assignment(genomes, k)))
+    row = ["genome_name", "file_path", "file_row"]
+    places = kept.groupBy(*row, "chunk").agg(F.collect_list(F.struct("ord", "protein_id", "contig", "idx")).alias("places"))
+    sequences = once_per_row(genomes, lambda rows: rows.select(*row, "protein_sequence"))
+    picked = F.expr("transform(places, p -> named_struct('ord', p.ord, 'protein_id', p.protein_id, 'sequence', "
+                    "try_element_at(try_element_at(protein_sequence, p.contig + 1), p.idx + 1)))")
+    return (sequences.join(places, row).select("genome_name", "file_path", "chunk", F.inline(picked))
+            .withColumn("record", _fasta(F.col("protein_id"), F.col("sequence"))))
 
 
 def chunk_scope_units(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -108,7 +123,7 @@ def chunk_scope_units(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
     The same winners as :func:`first_seen_chunk_scope`, found without
     carrying sequences through the shuffle.
     """
-    return _chunk_winners(genomes, chunks, with_sequence=False).select("genome_name", "file_path").distinct()
+    return _chunk_winners(genomes, chunks).select("genome_name", "file_path").distinct()
 
 
 def units_with_pairs(genomes: DataFrame) -> DataFrame:
