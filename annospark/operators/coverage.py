@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from annospark.functions.nested import paired_proteins
 from annospark.functions.paths import is_result_name, last_part, parent_folder, result_genome
+from annospark.operators.labels import first_labels
 from annospark.operators.lookup import sized_broadcast
-from annospark.schemas import DONE_STATUSES
+from annospark.schemas import DONE_STATUSES, NOT_FOUND, RESULT_SUFFIX
 
 
 def result_manifest(listing: DataFrame) -> DataFrame:
@@ -182,6 +184,33 @@ def repair_targets(genomes: DataFrame, listing: DataFrame, organisms: DataFrame)
                     F.size("genomes").alias("n")))
 
 
+def repair_plan(genomes: DataFrame, listing: DataFrame, labels: DataFrame, organisms: DataFrame) -> DataFrame:
+    """Genomes without a result file in each genome file: label verdict, organism and proteins to submit.
+
+    Only genomes without results are checked, so labels of others change
+    nothing.  Those with the ``correct`` label get their ``tool_organism`` and
+    the number of distinct ``proteins`` that have a sequence; for ``wrong``
+    and ``not_found`` ones they are null and 0.
+    """
+    done = listing.select(last_part("file_path").alias("_name")).distinct()
+    name = F.concat("genome_name", F.lit(RESULT_SUFFIX))
+    paired = F.filter(paired_proteins("protein_id", "protein_sequence"),
+                      lambda x: x["protein_id"].isNotNull() & x["sequence"].isNotNull())
+    ids = F.array_distinct(F.transform(paired, lambda x: x["protein_id"]))
+    missing = (genomes.join(done, name == F.col("_name"), "left_anti")
+               .select("genome_name", "file_path", "species_dir", ids.alias("ids"))
+               .groupBy("genome_name", "file_path", "species_dir")
+               .agg(F.size(F.array_distinct(F.flatten(F.collect_set("ids")))).cast("bigint").alias("n")))
+    first = first_labels(labels).select("genome_name", F.col("species").alias("found"))
+    verdict = (F.when(F.col("found").isNull(), "not_found")
+               .when(F.col("found") == F.coalesce("label_species", "species_dir"), "correct").otherwise("wrong"))
+    return (missing.join(first, "genome_name", "left").join(sized_broadcast(organisms), "species_dir", "left")
+            .withColumn("verdict", verdict)
+            .select("genome_name", "file_path", "species_dir", F.coalesce("found", F.lit(NOT_FOUND)).alias("label"), "verdict",
+                    F.when(F.col("verdict") == "correct", F.col("tool_organism")).alias("tool_organism"),
+                    F.when(F.col("verdict") == "correct", F.col("n")).otherwise(0).alias("proteins")))
+
+
 def genome_locations(genomes: DataFrame) -> DataFrame:
     """Per genome: sorted distinct files holding it and their number.
 

@@ -214,6 +214,39 @@ def rerun_differences(lines: DataFrame, original: str = RESULT_FOLDER,
     return out.withColumn("same", (F.col("only_original") + F.col("only_rerun") + F.col("symbol_changed")) == 0)
 
 
+def hit_file_choice(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per genome: which of its hit files, original or rerun, counts.
+
+    The file written last wins as a whole; unlisted files are the oldest,
+    and ties go to the rerun folder, then to the larger path.  A file without
+    a protein id column can't win.  Columns: ``genome_name``, ``winner``
+    (path, or null), ``rerun_wins``, ``hits`` (its lines after the header),
+    ``others`` (sorted paths) and ``rerun`` (whether a rerun file exists).
+    """
+    rerun = in_result_folder("file_path", RERUN_FOLDER)
+    header = _FIELDS_SQL.format(line="line")
+    accepted = F.expr(f"line_no = 1 AND {_position_sql(header, 'Protein id', 'protein_id')} IS NOT NULL")
+    files = (lines.where(is_result_name("file_path") & (in_result_folder("file_path") | rerun))
+             .groupBy("file_path").agg(F.max(accepted).alias("accepted"), F.count_if(F.col("line_no") > 1).alias("hits")))
+    times = listing.groupBy("file_path").agg(F.max("modified_at").alias("at"))
+    rank = F.struct(F.col("at").isNotNull().alias("listed"), "at", "rerun", "file_path", "hits")
+    return (files.join(times, "file_path", "left").withColumn("rerun", rerun)
+            .groupBy(result_genome("file_path").alias("genome_name"))
+            .agg(F.max(F.when(F.col("accepted"), rank)).alias("w"), F.collect_set("file_path").alias("files"),
+                 F.max("rerun").alias("rerun"))
+            .select("genome_name", F.col("w.file_path").alias("winner"),
+                    F.coalesce("w.rerun", F.lit(False)).alias("rerun_wins"),
+                    F.coalesce("w.hits", F.lit(0)).cast("bigint").alias("hits"),
+                    F.array_sort(F.array_except("files", F.array("w.file_path"))).alias("others"), "rerun"))
+
+
+def preferred_hits(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """The canonical hit table of all genomes, from each genome's winning file only (see :func:`hit_file_choice`)."""
+    won = hit_file_choice(lines, listing).select(F.col("winner").alias("file_path"))
+    kept = lines.join(won, "file_path", "left_semi")
+    return parse_hits(kept).unionByName(parse_hits(kept, RERUN_FOLDER))
+
+
 def validate_hit_files(lines: DataFrame) -> DataFrame:
     """Per hit file (any folder): header kind, column count, bad lines, missing names.
 

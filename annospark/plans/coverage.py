@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from annospark.operators import coverage as C
 from annospark.operators import labels as L
-from annospark.plans.sqlparts import RESULTS_CTE, with_ctes
+from annospark.operators.dedup import first_seen_genome_scope
+from annospark.plans.sqlparts import ASSEMBLY_CTE, PAIRS_CTE, RESULTS_CTE, with_ctes
+from annospark.sinks.writers import write_fasta
 from annospark.sources.tables import read_table
 
 
@@ -77,6 +79,25 @@ def repair_targets(spark: SparkSession, base: str) -> DataFrame:
     return C.repair_targets(*_t(spark, base, "assemblies", "result_files", "organisms"))
 
 
+def repair_missing_results(spark: SparkSession, base: str) -> DataFrame:
+    """Genomes without results, checked by label, with the files holding them and their gene-finder input."""
+    return C.repair_plan(*_t(spark, base, "assemblies", "result_files", "species_labels", "organisms"))
+
+
+def write_repair_run(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the repair plan and, for its correctly labelled genomes, their FASTA input under ``out``.
+
+    Returns the wrongly labelled genomes per species folder and label, all of
+    them; they are left out and don't stop the run.
+    """
+    repair_missing_results(spark, base).write.mode("errorifexists").parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    correct = plan.where("verdict = 'correct'").select("genome_name", "file_path")
+    genomes = read_table(spark, base, "assemblies").join(correct, ["genome_name", "file_path"], "left_semi")
+    write_fasta(first_seen_genome_scope(genomes), f"{out}/fasta")
+    return L.wrong_species_breakdown(plan.select("genome_name", "species_dir", "label", "verdict").distinct())
+
+
 def genome_locations(spark: SparkSession, base: str) -> DataFrame:
     """Per genome, the sorted genome files holding it."""
     return C.genome_locations(*_t(spark, base, "assemblies"))
@@ -229,6 +250,24 @@ pf AS (SELECT file_path, min(species_dir) AS species_dir, list_sort(list(DISTINC
 SELECT pf.file_path, pf.species_dir, o.tool_organism, pf.genomes, CAST(len(pf.genomes) AS INTEGER) AS n
 FROM pf LEFT JOIN organisms o USING (species_dir)"""
 
+REPAIR_MISSING_RESULTS_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """,
+fl AS (SELECT genome_name, arg_min(species, line_no) AS found FROM species_labels GROUP BY 1),
+n AS (SELECT genome_name, file_path, species_dir, count(DISTINCT protein_id) AS n
+      FROM pairs JOIN (SELECT DISTINCT genome_name, file_path, file_row, species_dir FROM a)
+                 USING (genome_name, file_path, file_row)
+      WHERE sequence IS NOT NULL GROUP BY ALL),
+m AS (SELECT DISTINCT genome_name, file_path, species_dir FROM assemblies
+      WHERE genome_name || '_amr_results.tsv' NOT IN (SELECT regexp_extract(file_path, '[^/]*$') FROM result_files)),
+v AS (SELECT m.*, found, tool_organism, coalesce(n, 0) AS n,
+             CASE WHEN found IS NULL THEN 'not_found' WHEN found = coalesce(label_species, species_dir) THEN 'correct'
+                  ELSE 'wrong' END AS verdict
+      FROM m LEFT JOIN fl USING (genome_name) LEFT JOIN organisms USING (species_dir)
+             LEFT JOIN n USING (genome_name, file_path, species_dir))
+SELECT genome_name, file_path, species_dir, coalesce(found, 'NOT_FOUND') AS label, verdict,
+       CASE WHEN verdict = 'correct' THEN tool_organism END AS tool_organism,
+       CAST(CASE WHEN verdict = 'correct' THEN n ELSE 0 END AS BIGINT) AS proteins
+FROM v"""
+
 GENOME_LOCATIONS_SQL = """
 SELECT genome_name, list_sort(list(DISTINCT file_path)) AS files, CAST(count(DISTINCT file_path) AS INTEGER) AS n_files
 FROM assemblies GROUP BY genome_name"""

@@ -100,6 +100,11 @@ def top_shared_proteins(spark: SparkSession, base: str, k: int = 20) -> DataFram
     return S.top_shared_proteins(_assemblies(spark, base), k)
 
 
+def pangenome_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Per species folder, each protein id as core, soft core, shell or cloud."""
+    return S.pangenome_classes(_assemblies(spark, base))
+
+
 def excluded_dirs_scan(spark: SparkSession, base: str, excluded: list[str] | None = None) -> DataFrame:
     """Rows and genomes per genome file, leaving out excluded folders."""
     excluded = ["ecoli"] if excluded is None else excluded
@@ -249,6 +254,15 @@ SELECT species_dir, CAST(rn AS INTEGER) AS rank, protein_id, CAST(genomes AS BIG
        CAST(copies AS BIGINT) AS copies
 FROM r WHERE rn <= 20"""
 
+PANGENOME_CLASSES_SQL = with_ctes(ASSEMBLY_CTE) + """,
+n AS (SELECT species_dir, count(DISTINCT genome_name) AS species_genomes FROM assemblies GROUP BY 1),
+h AS (SELECT species_dir, protein_id, count(DISTINCT genome_name) AS genomes FROM a_pos
+      WHERE protein_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT species_dir, protein_id, genomes, species_genomes, genomes / species_genomes AS share FROM h JOIN n USING (species_dir))
+SELECT *, CASE WHEN share >= 0.99 THEN 'core' WHEN share >= 0.95 THEN 'soft_core' WHEN share >= 0.15 THEN 'shell'
+               ELSE 'cloud' END AS "class"
+FROM r"""
+
 EXCLUDED_DIRS_SCAN_SQL = """
 SELECT file_path, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT genome_name) AS BIGINT) AS genomes
 FROM assemblies WHERE NOT list_contains(string_split(file_path, '/'), 'ecoli')

@@ -26,6 +26,8 @@ TABLE_SCHEMAS = {
                "tool_version string, started_at timestamp_ntz, finished_at timestamp_ntz, logged_at timestamp_ntz",
     "species_labels": "genome_name string, species string, line_no bigint",
     "organisms": "species_dir string, tool_organism string, label_species string",
+    "hit_upserts": "source_path string, hit_ord int, commit_id bigint, genome_name string, protein_id string, "
+                   "element_symbol string, amr_class string, pct_identity_to_reference double",
 }
 
 TABLES = tuple(TABLE_SCHEMAS)
