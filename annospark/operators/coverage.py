@@ -211,6 +211,26 @@ def repair_plan(genomes: DataFrame, listing: DataFrame, labels: DataFrame, organ
                     F.when(F.col("verdict") == "correct", F.col("n")).otherwise(0).alias("proteins")))
 
 
+def annotation_gaps(downstream: DataFrame, genomes: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per downstream file: its genomes that need the gene finder first, and the genome files holding them.
+
+    Columns: ``file_path``, ``genomes`` (distinct names), ``to_annotate`` (those
+    without a result file), ``source_files`` and ``unlocated`` (those of
+    ``to_annotate`` in no genome file); all lists sorted, empty if nothing is left to do.
+    """
+    names = downstream.select("file_path", "genome_name").distinct()
+    done = listing.select(last_part("file_path").alias("_name")).distinct()
+    todo = names.join(done, F.concat("genome_name", F.lit(RESULT_SUFFIX)) == F.col("_name"), "left_anti")
+    sources = genomes.select("genome_name", F.col("file_path").alias("source")).distinct()
+    lists = {"to_annotate": F.col("genome_name"), "source_files": F.col("source"),
+             "unlocated": F.when(F.col("source").isNull(), F.col("genome_name"))}
+    gaps = (todo.join(sources, "genome_name", "left").groupBy("file_path")
+            .agg(*[F.array_sort(F.collect_set(c)).alias(n) for n, c in lists.items()]))
+    empty = F.array().cast("array<string>")
+    return (names.groupBy("file_path").agg(F.count("*").alias("genomes")).join(gaps, "file_path", "left")
+            .select("file_path", "genomes", *[F.coalesce(n, empty).alias(n) for n in lists]))
+
+
 def genome_locations(genomes: DataFrame) -> DataFrame:
     """Per genome: sorted distinct files holding it and their number.
 

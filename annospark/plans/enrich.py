@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from annospark.operators import enrich as E
 from annospark.operators.hits import hit_maps
+from annospark.operators.lookup import sized_broadcast
 from annospark.plans.sqlparts import DOWNSTREAM_FLAT_CTE, HITS_CTE, KEEP_CTE, with_ctes
 from annospark.schemas import ENRICH_FIELDS
+from annospark.session import run_folder
+from annospark.sinks.writers import write_files
+from annospark.sources.files import excluded_filter, probe_file_columns, read_genome_files, read_hit_files, relative_path
 from annospark.sources.tables import read_table
 
 
@@ -105,6 +109,45 @@ def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") ->
     return keep.drop("_passes", "has_hit_file", "hit_proteins", "matched"), status
 
 
+def enrich_genome_folder(spark: SparkSession, source: str, hits: str, out: str, quarantine: str,
+                         excluded: list[str] | None = None) -> DataFrame:
+    """Enrich the genome files under ``source`` from the hit files under ``hits``.
+
+    Genomes that pass the hit count check are written to the same relative
+    path under ``out``, with all their columns; the others go to
+    ``quarantine`` with the ``reason``.  Files below an ``excluded`` folder and
+    files that have hit columns already are left out.  Returns one row per
+    genome file: ``file_path``, ``state`` (``excluded``, ``skipped``,
+    ``written``, or ``failed`` without a passing genome), ``genomes``,
+    ``written``, ``quarantined`` and ``symbols`` (non-null ones in the output).
+    """
+    work = run_folder(spark, "enrich-folder")
+    state = (F.when(~excluded_filter(F.col("file_path"), excluded), "excluded")
+             .when(F.array_contains("present", "element_symbol"), "skipped"))
+    (probe_file_columns(spark, source, ["element_symbol"])
+     .select("file_path", state.alias("state"), F.col("rows").alias("genomes")).write.parquet(f"{work}/files"))
+    files = spark.read.parquet(f"{work}/files")
+    hit_maps(read_hit_files(spark, hits), "last").write.parquet(f"{work}/maps")
+
+    genomes = read_genome_files(spark, source).drop("species_dir").join(
+        sized_broadcast(files.where("state IS NULL").select("file_path"), 1_000_000), "file_path", "left_semi")
+    rows = E.with_hit_arrays(genomes, None, "last", maps=spark.read.parquet(f"{work}/maps"))
+    symbols = F.expr("size(filter(element_symbol, x -> x IS NOT NULL))")
+    reason = (F.when(~F.col("has_hit_file"), "no_hit_file").when(symbols != F.col("hit_proteins"), "hit_count"))
+    rows = rows.withColumn("reason", reason).drop("has_hit_file", "hit_proteins", "matched")
+    write_files(rows.where("reason IS NULL").drop("reason"), out, order=("file_row",))
+    write_files(rows.where("reason IS NOT NULL"), quarantine, order=("file_row",))
+
+    written = (spark.read.schema("element_symbol array<string>").option("recursiveFileLookup", "true").parquet(out)
+               .groupBy(relative_path(F.col("_metadata.file_path"), out).alias("file_path"))
+               .agg(F.count("*").alias("n"), F.sum(symbols).alias("s")))
+    todo, n = F.col("state").isNull(), F.coalesce("n", F.lit(0))
+    return files.join(written, "file_path", "left").select(
+        "file_path", F.coalesce("state", F.when(n > 0, "written").otherwise("failed")).alias("state"), "genomes",
+        F.when(todo, n).otherwise(0).alias("written"), F.when(todo, F.col("genomes") - n).otherwise(0).alias("quarantined"),
+        F.when(todo, F.coalesce("s", F.lit(0))).otherwise(0).alias("symbols"))
+
+
 # Reference SQL (DuckDB) stating what the reports above return.
 
 _LAST_JOIN = "LEFT JOIN last_hit l ON l.genome_name = p.genome_name AND l.protein_id = p.protein_id"
@@ -134,7 +177,7 @@ SELECT genome_name,
        TRUE AS ok
 FROM annotated_genomes"""
 
-_PASS_CTES = _ENRICH_CTES + """,
+PASS_CTES = _ENRICH_CTES + """,
 sym AS (SELECT p.genome_name, count(l.element_symbol) AS symbols FROM ag_pos p """ + _LAST_JOIN + """ GROUP BY 1),
 hp AS (SELECT genome_name, count(DISTINCT protein_id) AS hit_proteins FROM hits GROUP BY 1),
 chk AS (SELECT f.genome_name, f.file_path, CAST(coalesce(symbols, 0) AS INTEGER) AS symbols,
@@ -142,12 +185,12 @@ chk AS (SELECT f.genome_name, f.file_path, CAST(coalesce(symbols, 0) AS INTEGER)
                f.genome_name IN (SELECT genome_name FROM hit_files) AS has_file
         FROM ag_flat f LEFT JOIN sym USING (genome_name) LEFT JOIN hp USING (genome_name))"""
 
-HIT_COUNT_CHECK_SQL = _PASS_CTES + """
+HIT_COUNT_CHECK_SQL = PASS_CTES + """
 SELECT genome_name, symbols, hit_proteins,
        CASE WHEN symbols = hit_proteins THEN 'ok' WHEN symbols > hit_proteins THEN 'over' ELSE 'under' END AS status
 FROM chk WHERE has_file"""
 
-FILE_STATUS_SQL = _PASS_CTES + """
+FILE_STATUS_SQL = PASS_CTES + """
 SELECT file_path, CAST(count(*) AS BIGINT) AS genomes,
        CAST(count(*) FILTER (WHERE NOT (has_file AND symbols = hit_proteins)) AS BIGINT) AS failing,
        count(*) FILTER (WHERE NOT (has_file AND symbols = hit_proteins)) = 0 AS passed
