@@ -162,10 +162,17 @@ def hit_maps(lines: DataFrame, rule: str = "last", folder: str = RESULT_FOLDER)
     ties by source path), which combines repeated hit lines map-side; only
     the winners are then gathered per genome, so a genome's map never holds
     more entries than it has distinct hit proteins.
+
+    ``lines`` may also be a stored hit table (see :func:`parse_hits`), which
+    saves the parsing.  It has no rows for files without hits, so their
+    genomes count as having no hit file.
     """
     if rule not in ("first", "last"):
         raise ValueError(f"rule must be 'first' or 'last', not {rule!r}")
-    heads, hits = _parse(lines, folder, ["protein_id"] + ENRICH_FIELDS)
+    if "hit_ord" in lines.columns:
+        heads, hits = lines.select("genome_name").distinct(), lines
+    else:
+        heads, hits = _parse(lines, folder, ["protein_id"] + ENRICH_FIELDS)
     winners = keep_hit(hits, rule, ENRICH_FIELDS).select(
         "genome_name", F.struct("protein_id", F.struct(*ENRICH_FIELDS).alias("hit")).alias("e"))
     # One null entry per accepted file keeps genomes whose files hold no hit line.

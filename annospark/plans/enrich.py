@@ -16,6 +16,10 @@ from annospark.sources.files import excluded_filter, probe_file_columns, read_ge
 from annospark.sources.tables import read_table
 
 
+# Most file names that are sent to every task; with more, rows are matched to files by a shuffle.
+MANY_FILES = 1_000_000
+
+
 def _pair(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "annotated_genomes"), read_table(spark, base, "hit_lines")
 
@@ -80,13 +84,16 @@ def long_table_consistency(spark: SparkSession, base: str) -> DataFrame:
                                     read_table(spark, base, "annotated_genomes"))
 
 
-def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") -> tuple[DataFrame, DataFrame]:
+def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file",
+                  quarantine: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Enriched downstream rows to write, and the per-file status.
 
     ``policy='file'`` writes only files whose genomes all pass the hit count
-    check (a failing genome fails its whole file); ``policy='genome'`` drops
-    only the failing genomes.  Every input column passes through, earlier
-    annotation columns replaced.
+    check (a failing genome fails its whole file); ``policy='genome'`` leaves
+    out only the failing genomes, which are written to the folder ``quarantine``
+    if one is given.  Every input column passes through, earlier annotation
+    columns replaced.  Hit maps and file status are computed once and saved in
+    the work folder.
     """
     if policy not in ("file", "genome"):
         raise ValueError("policy must be 'file' or 'genome'")
@@ -94,18 +101,22 @@ def enriched_rows(genomes: DataFrame, lines: DataFrame, policy: str = "file") ->
     passes = F.col("has_hit_file") & (symbols == F.col("hit_proteins"))
     # The status comes from a narrow plan (names and protein lists only), so
     # the wide rows are read once, by the write.
-    maps = hit_maps(lines, "last")
+    work = run_folder(genomes.sparkSession, "enriched-rows")
+    hit_maps(lines, "last").write.parquet(f"{work}/maps")
+    maps = genomes.sparkSession.read.parquet(f"{work}/maps")
     narrow = E.with_hit_arrays(genomes, None, "last", keep_columns=False, maps=maps)
     status = (narrow.groupBy("file_path").agg(F.count("*").alias("genomes"),
                                               F.count_if(~passes).alias("failing"))
               .withColumn("passed", F.col("failing") == 0))
+    status.write.parquet(f"{work}/status")
+    status = genomes.sparkSession.read.parquet(f"{work}/status")
     e = E.with_hit_arrays(genomes, None, "last", keep_columns=True, maps=maps).withColumn("_passes", passes)
     if policy == "file":
-        # One row per file: AQE broadcasts it when small, else a semi join
-        # whose skewed partitions are split.
-        keep = e.join(status.where("passed").select("file_path"), "file_path", "left_semi")
+        keep = e.join(sized_broadcast(status.where("passed").select("file_path"), MANY_FILES), "file_path", "left_semi")
     else:
         keep = e.where("_passes")
+        if quarantine:
+            e.where("NOT _passes").drop("_passes").write.parquet(quarantine)
     return keep.drop("_passes", "has_hit_file", "hit_proteins", "matched"), status
 
 
@@ -130,7 +141,7 @@ def enrich_genome_folder(spark: SparkSession, source: str, hits: str, out: str,
     hit_maps(read_hit_files(spark, hits), "last").write.parquet(f"{work}/maps")
 
     genomes = read_genome_files(spark, source).drop("species_dir").join(
-        sized_broadcast(files.where("state IS NULL").select("file_path"), 1_000_000), "file_path", "left_semi")
+        sized_broadcast(files.where("state IS NULL").select("file_path"), MANY_FILES), "file_path", "left_semi")
     rows = E.with_hit_arrays(genomes, None, "last", maps=spark.read.parquet(f"{work}/maps"))
     symbols = F.expr("size(filter(element_symbol, x -> x IS NOT NULL))")
     reason = (F.when(~F.col("has_hit_file"), "no_hit_file").when(symbols != F.col("hit_proteins"), "hit_count"))
@@ -254,7 +265,8 @@ def rewrite_in_place(spark: SparkSession, table_root: str, lines: DataFrame, pol
     current = read_staged(spark, table_root)
     enriched, status = enriched_rows(current, lines, policy)
     if policy == "file":
-        kept = current.join(status.where(~F.col("passed")).select("file_path"), "file_path", "left_semi")
+        failed = sized_broadcast(status.where(~F.col("passed")).select("file_path"), MANY_FILES)
+        kept = current.join(failed, "file_path", "left_semi")
     else:
         passing = enriched.select("genome_name").withColumn("_ok", F.lit(True))
         kept = current.join(passing, "genome_name", "left_anti")

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from annospark.operators.dedup import first_seen_chunk_scope
-from annospark.operators.hits import preferred_hits
+from annospark.operators.hits import hit_maps, parse_hits, preferred_hits
 from annospark.plans.coverage import WrongSpecies, check_then_locate, write_repair_run
+from annospark.plans.enrich import enriched_rows
 from annospark.plans.hits import write_hit_table
 from annospark.sinks.writers import write_fasta
 from annospark.streaming.upserts import compact, latest_versions, read_latest
@@ -87,3 +88,15 @@ def test_compacting_again_or_with_later_commits_gives_the_same(spark):
     assert sorted(run(run(table)).collect(), key=str) == whole
     early, late = F.col("commit_id") < 4, F.col("commit_id") >= 4
     assert sorted(run(run(table.where(early)).union(table.where(late))).collect(), key=str) == whole
+
+
+def test_failing_genomes_go_to_quarantine_and_a_stored_hit_table_serves(spark, tmp_out):
+    lines = spark.createDataFrame([("s/amr_results/G1_amr_results.tsv", n, t) for n, t in
+                                   ((1, "Protein id\tElement symbol"), (2, "a\tx"))], LINES)
+    genomes = spark.createDataFrame([("G1", "f", ["a"]), ("G2", "f", ["b"])],
+                                    "genome_name string, file_path string, protein_id_flattened array<string>")
+    stored = parse_hits(lines)
+    assert hit_maps(stored).collect() == hit_maps(lines).collect()
+    rows, _ = enriched_rows(genomes, stored, "genome", f"{tmp_out}/quarantine")
+    assert [r.genome_name for r in rows.collect()] == ["G1"]
+    assert [r.genome_name for r in spark.read.parquet(f"{tmp_out}/quarantine").collect()] == ["G2"]
