@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -161,15 +162,23 @@ def detect(text: str, rules: list[Rule], keywords: list[bytes]) -> tuple[int, li
     data = b" " + b" ".join(words) + b" "
     there = {k for k in keywords if k in data}
     found: list[dict] = []
-    for rule in rules if there else ():
-        if rule.keyword not in there:
+    if not there:
+        return len(words), found
+    spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
+    # First words of the detections so far that stand, in order, and the last word that any up to there reaches.
+    firsts, reach = np.array([], np.int64), np.array([], np.int64)
+    for rule in rules:
+        if rule.keyword not in there or not (spans := [m.span() for m in rule.pattern.finditer(data)]):
             continue
-        for match in rule.pattern.finditer(data):
-            first = data.count(b" ", 0, match.start())
-            last = first + match[0].count(b" ") - 1
-            found.append({
-                "label": rule.label, "first_word": first, "last_word": last, "confidence": rule.confidence, "phrase": rule.phrase,
-                "suppressed": any(d["first_word"] <= first and last <= d["last_word"] for d in found if not d["suppressed"])})
+        starts, ends = np.array(spans).T
+        first, last = np.searchsorted(spaces, starts), np.searchsorted(spaces, ends) - 1
+        earlier = np.searchsorted(firsts, first, "right") - 1
+        inside = (earlier >= 0) & (np.append(reach, -1)[earlier] >= last)
+        found += [{"label": rule.label, "first_word": a, "last_word": b, "confidence": rule.confidence, "phrase": rule.phrase,
+                   "suppressed": hidden} for a, b, hidden in zip(first.tolist(), last.tolist(), inside.tolist())]
+        firsts, reach = np.append(firsts, first[~inside]), np.append(reach, last[~inside])
+        order = np.argsort(firsts, kind="stable")
+        firsts, reach = firsts[order], np.maximum.accumulate(reach[order])
     return len(words), found
 
 
