@@ -32,6 +32,8 @@ _TAG = re.compile(
     r"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _PART = re.compile(r"[a-z]+")
+# Elements open at one place; as in browsers, deeper ones stand beside the innermost instead of in it.
+_DEPTH = 512
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that start and end a block of text.
@@ -87,11 +89,12 @@ def parse(page: str) -> Iterator[tuple[str, str | None, bool, bool]]:
                 stack.pop()
         labels = " ".join("".join(x) for x in _NAMES.findall(tag["rest"])).lower() if "=" in tag["rest"] else ""
         words = frozenset(_PART.findall(labels))
-        _, path, around = stack[-1]
-        around = around or _is_around(name, words, path)
+        path = stack[-1 if len(stack) < _DEPTH else -2][1]
+        around = stack[-1][2] or _is_around(name, words, path)
         path = f"{path}/{name}" + "".join(f".{w}" for w in sorted(words))
         yield path, None, True, around
         if name not in _VOID and not tag["rest"].endswith("/"):
+            del stack[_DEPTH - 1:]
             stack.append((name, path, around))
     if at < len(page):
         yield stack[-1][1], page[at:], False, stack[-1][2]
