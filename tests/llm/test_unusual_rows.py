@@ -107,6 +107,20 @@ def test_random_strings_are_secrets_and_names_are_not(spark):
     assert sum(got[i] for i in range(200, 400)) <= 10
 
 
+def test_random_strings_after_equals_signs_in_addresses_and_in_quotes(spark):
+    # Made-up keys and settings.
+    dice = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(dice.choices(letters, k=43)) for _ in range(200)]
+    forms = ("AWS_ACCESS={}", "https://files.example.org/a?sig={}&part=2", 'key "{}" here', "DATA={}=\n")
+    names = [f"PATH={'test_' * (5 + k % 3)}value_{k}" for k in range(200)]
+    rows = list(enumerate([forms[k % 4].format(x) for k, x in enumerate(keys)] + names))
+    got = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k in range(4):
+        assert sum(got[i] == forms[k].format("[secret]").replace("]=", "]") for i in range(k, 200, 4)) >= 45
+    assert sum(got[i] != rows[i][1] for i in range(200, 400)) <= 10
+
+
 def test_deep_and_broken_pages(spark):
     words = [f"w{k}" for k in range(3000)]
     rows = [(1, "<article>" + "".join(f"<div>{w}" for w in words)), (2, "<p>a &amp; b<p>c <b>d</b><nav>menu</nav><!-- never closed"),
