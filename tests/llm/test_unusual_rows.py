@@ -121,6 +121,21 @@ def test_random_strings_after_equals_signs_in_addresses_and_in_quotes(spark):
     assert sum(got[i] != rows[i][1] for i in range(200, 400)) <= 10
 
 
+def test_random_letters_are_secrets_and_long_words_and_numbers_are_not(spark):
+    # Made-up keys without digits.
+    dice = random.Random(5)
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(dice.choices(letters, k=n)) for n in (24, 40) for letters in (lower, lower.upper(), lower + lower.upper()) for _ in range(40)]
+    ordinary = """internationalization counterrevolutionaries electroencephalograph uncharacteristically Geschwindigkeitsbegrenzung
+        Rechtsschutzversicherung anticonstitutionnellement desafortunadamente_no get_user_information_by_name DatabaseConnectionFactory
+        research/publications/overview -------------------- ____________________________ AWS_SECRET_ACCESS_KEY_NAME MAXIMUM_CONNECTION_COUNT
+        otorhinolaryngologist interdisciplinary-research 00000000000000000000 20240131235959000000 12345678901234567890""".split()
+    rows = list(enumerate(f"see {x} here" for x in keys + ordinary * 100))  # words outnumber keys, as in texts
+    got = {r.doc_id: len(r.spans) for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got[i] for i in range(len(keys))) >= 0.95 * len(keys)
+    assert [x for i, x in enumerate(ordinary) if got[len(keys) + i]] == []
+
+
 def test_deep_and_broken_pages(spark):
     words = [f"w{k}" for k in range(3000)]
     rows = [(1, "<article>" + "".join(f"<div>{w}" for w in words)), (2, "<p>a &amp; b<p>c <b>d</b><nav>menu</nav><!-- never closed"),
