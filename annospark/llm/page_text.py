@@ -1,23 +1,20 @@
-"""Main text of web pages, found by deducing the template of each host.
-
-The tokens of a page are its opening and closing tags, each known by the
-elements around it.  Tokens that occur equally often on every page of a host
-share an occurrence vector and form an equivalence class.  A class whose
-tokens occur once on each page that has them, opened and closed alike, is
-valid; valid classes nest into the host's template.  Between template tokens
-lie slots with the pages' own content.  The innermost template element that
-holds the host's text outside menus, notices and the like is the main slot,
-and its text is extracted.
-
-Occurrence vectors are compared by sums of page hashes, which are added up
-before the shuffle; pages of one host are never gathered.
+"""Main text of web pages, without the template of their host and without what stands around the article.
+
+A text that stands in the same kind of element on at least half of the pages of
+a host belongs to the host's template, provided that the pages differ
+otherwise.  Elements with nothing but such text (menus, notices) are left out.
+So are elements that say by their kind or name that they are navigation,
+advertising and the like, unless they hold the main text.  All other text stays,
+and so do repeated headings and phrases within the article.
+
+Pages with a text are counted before the shuffle; pages of one host are never
+gathered, and a host's template has at most twice as many texts as its average page.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,37 +36,45 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that start and end a block of text.
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-# Elements that can hold the main text.
-_HOLDERS = frozenset("html body main article section div td center".split())
-_AROUND = frozenset("nav aside footer form button head dialog menu".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are left out if all their text is the template's.
+_CONTAINERS = frozenset("aside center details dialog div dl fieldset footer form header menu nav ol section table td tr ul".split())
+# Elements for content around the article.
+_AROUND = frozenset("nav aside footer button head dialog menu".split())
 # Words in class, id or role that tell of content around the article.
-_AROUND_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo
+_AROUND_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo
     cookie cookies consent disqus footer form login masthead menu modal nav navbar navigation newsletter notice notices pager pagination
     popup popups promo promoted promotion related replies reply respond search share sharing sidebar signup skip social sponsor sponsored
     subscribe subscription toolbar widget widgets""".split())
-_HEADER_WORDS = frozenset("header topbar".split())
+# Words that say nothing of the content; a name tells of content around the article if it has only these besides.
+_PLAIN_WORDS = frozenset("""area bar block bottom box container inner item items left links list outer panel posts primary right secondary section
+    site top wrap wrapper""".split())
 
 
-def _is_around(name: str, words: frozenset[str], path: str) -> bool:
-    """Whether an element is content around the article; a header inside of an article belongs to it."""
-    if name in ("html", "body", "article", "main"):
-        return name == "article" and bool(words & _AROUND_WORDS)
-    header = (name == "header" or bool(words & _HEADER_WORDS)) and "/article" not in path and "/main" not in path
-    return name in _AROUND or header or bool(words & _AROUND_WORDS)
+def _tells_around(rest: str) -> bool:
+    """Whether a class, id or role among the attributes of a tag names content around the article."""
+    for name in " ".join("".join(x) for x in _NAMES.findall(rest)).lower().split():
+        parts = set(_PART.findall(name))
+        if parts & _AROUND_WORDS and parts <= _AROUND_WORDS | _PLAIN_WORDS:
+            return True
+    return False
 
 
-def parse(page: str) -> Iterator[tuple[str, str | None, bool, bool]]:
-    """Events of a page in order: path of elements, text or None for a tag, whether the tag opens, whether it is around the article.
+def parse(page: str) -> tuple[list[tuple[str, int, bool]], list[tuple[int, str | None]]]:
+    """Elements of a page (name, place of the element around it, whether its name tells of content around the article) and its events.
 
-    A text comes with its white space and character references as they stand;
-    a tag that bounds a block comes as an event of its own.  Elements that are
-    never closed end with the element around them; a new block ends an open paragraph.
+    An event is the place of an element with a text in it, or with None for a
+    tag of its own.  A text comes with its white space and character references
+    as they stand.  Elements that are never closed end with the element around
+    them; a new block ends an open paragraph.  The first element is the page.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # name, path, around the article
+    elements: list[tuple[str, int, bool]] = [("", -1, False)]
+    events: list[tuple[int, str | None]] = []
+    stack = [("", 0)]  # name, place in elements
     at = 0
     for tag in _TAG.finditer(page):
         if tag.start() > at:
-            yield stack[-1][1], page[at:tag.start()], False, stack[-1][2]
+            events.append((stack[-1][1], page[at:tag.start()]))
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
@@ -78,8 +83,7 @@ def parse(page: str) -> Iterator[tuple[str, str | None, bool, bool]]:
             if any(name == x[0] for x in stack):
                 while stack[-1][0] != name:
                     stack.pop()
-                yield stack[-1][1], None, False, stack[-1][2]
-                stack.pop()
+                events.append((stack.pop()[1], None))
             continue
         if name in _BLOCKS:
             if any(x[0] == "p" for x in stack):
@@ -87,95 +91,101 @@ def parse(page: str) -> Iterator[tuple[str, str | None, bool, bool]]:
                     pass
             if name in ("li", "td", "th", "tr", "dt", "dd") and stack[-1][0] == name:
                 stack.pop()
-        labels = " ".join("".join(x) for x in _NAMES.findall(tag["rest"])).lower() if "=" in tag["rest"] else ""
-        words = frozenset(_PART.findall(labels))
-        path = stack[-1 if len(stack) < _DEPTH else -2][1]
-        around = stack[-1][2] or _is_around(name, words, path)
-        path = f"{path}/{name}" + "".join(f".{w}" for w in sorted(words))
-        yield path, None, True, around
+        events.append((len(elements), None))
+        elements.append((name, stack[-1 if len(stack) < _DEPTH else -2][1], "=" in tag["rest"] and _tells_around(tag["rest"])))
         if name not in _VOID and not tag["rest"].endswith("/"):
             del stack[_DEPTH - 1:]
-            stack.append((name, path, around))
+            stack.append((name, len(elements) - 1))
     if at < len(page):
-        yield stack[-1][1], page[at:], False, stack[-1][2]
-
-
-def _name(path: str) -> str:
-    return path.rsplit("/", 1)[-1].split(".")[0]
-
-
-def _holders(path: str) -> Iterator[str]:
-    """The elements of a path that can hold the main text, outermost first, and the page itself."""
-    yield ""
-    end = path.find("/", 1)
-    while path:
-        part = path if end < 0 else path[:end]
-        if _name(part) in _HOLDERS:
-            yield part
-        if end < 0:
-            return
-        end = path.find("/", end + 1)
+        events.append((stack[-1][1], page[at:]))
+    return elements, events
+
+
+def _token(name: str, text: str) -> int:
+    """A text and the kind of its element as one signed number."""
+    return xxhash.xxh64_intdigest(f"{name} {text}".encode()) - (1 << 63)
+
+
+def _left_out(elements: list[tuple[str, int, bool]], events: list[tuple[int, str | None]], template: frozenset[int]) -> list[bool]:
+    """For each element of a page, whether its text is left out."""
+    # Characters of an element's own text, of the template's text outside headings, and whether main, article and h1 are in it.
+    own, repeated = [0] * len(elements), [0] * len(elements)
+    mains, articles, titles = ([int(e[0] == name) for e in elements] for name in ("main", "article", "h1"))
+    for place, text in events:
+        if text and (text := text.strip()):
+            name = elements[place][0]
+            if template and _token(name, text) in template:
+                repeated[place] += len(text) * (name not in _HEADINGS)
+            else:
+                own[place] += len(text)
+    titles = [int(t and own[k] > 0) for k, t in enumerate(titles)]
+    for place in range(len(elements) - 1, 0, -1):
+        for counts in (own, repeated, mains, articles, titles):
+            counts[elements[place][1]] += counts[place]
+    out, within = [False] * len(elements), [False] * len(elements)
+    for place, (name, parent, told) in enumerate(elements[1:], 1):
+        within[place] = within[parent] or name in ("article", "main")
+        if out[parent]:
+            out[place] = True
+        elif name in _CONTAINERS and repeated[place] and not own[place] and not articles[place] and not mains[place]:
+            out[place] = True
+        elif name not in _HEADINGS and name not in ("html", "body", "main"):
+            header = name == "header" and not within[parent] and not titles[place]
+            if told or name in _AROUND or header:
+                most = 2 * own[place] > own[0]
+                alone = articles[place] == articles[0] and mains[0] == 0
+                out[place] = not (mains[place] or most and alone and (articles[0] or name not in _AROUND))
+    return out
 
 
-def blocks(page: str, main: str) -> list[str]:
-    """Texts of the blocks within the element ``main`` of a page, without content around the article."""
+def blocks(page: str, template: frozenset[int]) -> list[str]:
+    """Texts of the blocks of a page, without the host's template and content around the article."""
+    elements, events = parse(page)
+    left_out = _left_out(elements, events, template)
     out, block = [], []
-    inside = main + "/"
-    # A page without the template's main element is taken whole.
-    if main and not any(opens and path == main for path, text, opens, _ in parse(page) if text is None):
-        main = inside = ""
-    for path, text, _, around in parse(page):
+    for place, text in events:
         if text is None:
-            if _name(path) in _BLOCKS and block:
+            name = elements[place][0]
+            if name in _BLOCKS and block:
                 out.append("".join(block))
                 block = []
-            elif _name(path) == "br":
+            elif name == "br":
                 block.append(" ")
-        elif not around and (not main or path == main or path.startswith(inside)):
+        elif not left_out[place]:
             block.append(text)
     out.append("".join(block))
     return out
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``main``, the path of the element with its main text (``pages``: ``host``, ``html``)."""
+    """``host`` and ``template``, the tokens of the texts that its pages share (``pages``: ``host``, ``html``).
+
+    Hosts of fewer than three pages have none.  Texts that always come with the
+    same longest text are those of copied pages, not of a template.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            facts: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
+            facts: dict[tuple[str, int | None], list[int]] = {}
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                opened, closed, size = defaultdict(int), defaultdict(int), defaultdict(int)
-                for path, text, opens, around in parse(page):
-                    if around:
-                        continue
-                    if text is None:
-                        if _name(path) in _HOLDERS:
-                            (opened if opens else closed)[path] += 1
-                    elif length := len(text.strip()):
-                        for holder in _holders(path):
-                            size[holder] += length
-                vector = xxhash.xxh64_intdigest(page.encode()) >> 24
-                opened[""] = closed[""] = 1
-                for path, n in opened.items():
-                    fact = facts[host, path]
-                    for i, x in enumerate((n * vector, closed[path] * vector, 1, int(n != 1), size[path])):
-                        fact[i] += x
+                elements, events = parse(page)
+                texts = {(elements[place][0], text.strip()) for place, text in events if text and not text.isspace()}
+                longest = _token("", max((t for _, t in texts), key=lambda t: (len(t), t), default=""))
+                for token in (None, *{_token(*t) for t in texts}):
+                    if fact := facts.get((host, token)):
+                        fact[:] = fact[0] + 1, min(fact[1], longest), max(fact[2], longest)
+                    else:
+                        facts[host, token] = [1, longest, longest]
             keys = list(facts)
-            columns = [[k[0] for k in keys], [k[1] for k in keys], *([facts[k][i] for k in keys] for i in range(5))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if i < 2 else pa.int64()) for i, c in enumerate(columns)],
-                                             ["host", "path", "opened", "closed", "pages", "repeats", "size"])
+            columns = [[k[0] for k in keys], [k[1] for k in keys], *([facts[k][i] for k in keys] for i in range(3))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)],
+                                             ["host", "token", "pages", "low", "high"])
 
-    tokens = (pages.mapInArrow(run, "host string, path string, opened long, closed long, pages long, repeats long, size long")
-              .groupBy("host", "path").agg(*(F.sum(F.col(c).cast("decimal(38,0)")).alias(c)
-                                             for c in ("opened", "closed", "pages", "repeats", "size"))))
+    tokens = (pages.mapInArrow(run, "host string, token long, pages long, low long, high long").groupBy("host", "token")
+              .agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high")).where("pages >= 3"))
     tokens = saved(tokens, "page-text")
-    whole = tokens.where("path = ''").select("host", F.col("size").alias("all"), F.col("pages").alias("of"))
-    # Valid: opened and closed in one occurrence vector, once on each page that has it, and on most pages.
-    valid = tokens.join(whole, "host").where("opened = closed and repeats = 0 and 2 * pages >= of")
-    # An article with most of the text comes first, else the innermost element with all of it.
-    article = F.col("path").rlike("/(article|main)[^/]*$")
-    within = F.col("path").rlike("/(article|main)[^/]*/")
-    main = valid.where((article & F.expr("2 * size >= all")) | (~within & F.expr("1000 * size >= 999 * all")))
-    return main.groupBy("host").agg(F.max_by("path", F.struct(article, F.length("path"), "path")).alias("main"))
+    whole = tokens.where("token is null").select("host", F.col("pages").alias("of"))
+    return (tokens.where("token is not null and low < high").join(whole, "host").where("2 * pages >= of")
+            .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -194,11 +204,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, main in zip(batch.column("html").to_pylist(), batch.column("main").to_pylist()):
-                lines = (" ".join(html.unescape(b).split()) for b in blocks(page, main or ""))
+            for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
+                lines = (" ".join(html.unescape(b).split()) for b in blocks(page, frozenset(template or ())))
                 texts.append("\n".join(x for x in lines if x))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "main")
+    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(run, "page_id long, url string, text string"))

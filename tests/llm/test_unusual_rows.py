@@ -145,6 +145,28 @@ def test_deep_and_broken_pages(spark):
     assert got == {1: "\n".join(words), 2: "a & b\nc d", 3: "no markup < at all", 4: "T\na b"}
 
 
+def _main_text(spark, pages: list[str]) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("url", F.lit("http://h/"))
+    return [r.text for r in main_text(rows).orderBy("page_id").collect()]
+
+
+def test_names_do_not_cost_the_article_or_its_headings(spark):
+    long = "words of the article " * 20
+    pages = [f'<div class="content-with-sidebar"><article class="post has-comments"><h1>T</h1><p>{long}</p></article></div>',
+             f'<h1 class="page-header">T</h1><h2 id="related-work">R</h2><p>{long}</p><h2 id="search-results">S</h2><div class="ad">buy</div>',
+             f'<div class="sidebar"><p>{long}</p></div><nav>menu</nav>']
+    assert _main_text(spark, pages) == [f"T\n{long.strip()}", f"T\nR\n{long.strip()}\nS", long.strip()]
+
+
+def test_text_beside_an_article_stays_unless_it_repeats_over_the_host(spark):
+    text = lambda k, part: " ".join(f"{part}{k}x{i}" for i in range(30))
+    pages = [f'<div class="c12"><h3>Go to</h3><ul><li>Home<li>About</ul></div><main><article><h2>Summary</h2><p>{text(k, "a")}</p></article>'
+             f'<section>{text(k, "b")}</section></main><div class="c13">All rights with us</div>' for k in range(6)]
+    assert _main_text(spark, pages) == [f"Summary\n{text(k, 'a')}\n{text(k, 'b')}" for k in range(6)]
+    # Copies of one page are no template.
+    assert _main_text(spark, [f"<div><p>{text(1, 'a')}</p></div>"] * 6) == [text(1, "a")] * 6
+
+
 def test_vectors_that_take_no_part_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [nan, 1.0]), (7, [inf, 1.0]), (8, [None, 1.0]),
