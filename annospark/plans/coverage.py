@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annospark.functions.nested import paired_proteins
 from annospark.operators import coverage as C
 from annospark.operators import labels as L
 from annospark.operators.dedup import first_seen_genome_scope
@@ -98,6 +99,26 @@ def write_repair_run(spark: SparkSession, base: str, out: str) -> DataFrame:
     return L.wrong_species_breakdown(plan.select("genome_name", "species_dir", "label", "verdict").distinct())
 
 
+def write_annotation_run(spark: SparkSession, downstream: DataFrame, base: str, out: str) -> DataFrame:
+    """Write what the files of ``downstream`` genomes lack, and the FASTA input of the genomes to annotate, under ``out``.
+
+    Each genome is written once, however many files hold it: from its first
+    row (by file and position) that has a protein with a sequence.  Returns
+    the report of :func:`annospark.operators.coverage.annotation_gaps`.
+    """
+    genomes, listing = _t(spark, base, "assemblies", "result_files")
+    C.annotation_gaps(downstream, genomes, listing).write.mode("errorifexists").parquet(f"{out}/gaps")
+    gaps = spark.read.parquet(f"{out}/gaps")
+    todo = gaps.select(F.explode("to_annotate").alias("genome_name")).distinct()
+    usable = F.exists(paired_proteins("protein_id", "protein_sequence"),
+                      lambda x: x["protein_id"].isNotNull() & x["sequence"].isNotNull())
+    first = (genomes.where(usable).join(todo, "genome_name", "left_semi").groupBy("genome_name")
+             .agg(F.min(F.struct("file_path", "file_row")).alias("row")).select("genome_name", "row.*"))
+    rows = genomes.join(first, ["genome_name", "file_path", "file_row"], "left_semi")
+    write_fasta(first_seen_genome_scope(rows).where("record is not null"), f"{out}/fasta")
+    return gaps
+
+
 def genome_locations(spark: SparkSession, base: str) -> DataFrame:
     """Per genome, the sorted genome files holding it."""
     return C.genome_locations(*_t(spark, base, "assemblies"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from annospark.operators.dedup import first_seen_chunk_scope
 from annospark.operators.hits import hit_maps, parse_hits, preferred_hits
-from annospark.plans.coverage import WrongSpecies, check_then_locate, write_repair_run
+from annospark.plans.coverage import WrongSpecies, check_then_locate, write_annotation_run, write_repair_run
 from annospark.plans.enrich import enriched_rows
 from annospark.plans.hits import write_hit_table
 from annospark.sinks.writers import write_fasta
@@ -55,6 +55,19 @@ def test_repair_run_leaves_wrong_labels_out_and_goes_on(spark, tmp_out):
         check_then_locate(spark, tmp_out)
 
 
+def test_genomes_to_annotate_are_written_once(spark, tmp_out):
+    rows = [("G1", "s", "s/a", 0, None, None), ("G1", "s", "s/b", 0, [["p", "p", "q"]], [["MA", "MB", None]]),
+            ("G1", "s", "s/c", 0, [["p"]], [["MC"]]), ("G2", "s", "s/a", 1, [["p"]], [["MA"]]), ("G3", "s", "s/a", 2, [["p"]], [["MA"]])]
+    spark.createDataFrame([*rows, rows[1]], GENOMES).write.parquet(f"{tmp_out}/assemblies.parquet")
+    spark.createDataFrame([("s/amr_results/G2_amr_results.tsv", 1, None)], "file_path string, size_bytes long, modified_at timestamp_ntz"
+                          ).write.parquet(f"{tmp_out}/result_files.parquet")
+    downstream = spark.createDataFrame([("f", "G1"), ("f", "G2"), ("g", "G1"), ("g", "G4")], "file_path string, genome_name string")
+    gaps = write_annotation_run(spark, downstream, tmp_out, f"{tmp_out}/run").collect()
+    assert {r.file_path: (r.to_annotate, r.unlocated) for r in gaps} == {"f": (["G1"], []), "g": (["G1", "G4"], ["G4"])}
+    texts = spark.read.text(f"{tmp_out}/run/fasta", wholetext=True).collect()
+    assert [(r.genome_name, r.file_path, r.value) for r in texts] == [("G1", "s/b", ">p\nMA\n")]
+
+
 def test_fasta_files_of_a_chunk_skip_proteins_seen_before(spark, tmp_out):
     rows = [("G1", "s", "f", 0, [["a", "b"]], [["MA", "MB"]]), ("G2", "s", "f", 1, [["b"], ["c"]], [["MB"], ["MC"]])]
     genomes = spark.createDataFrame([*rows, rows[1]], GENOMES)
