@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from annospark.llm.chunk_encoding import encode_texts
 from annospark.llm.exact_dedup import copies, without_copies
-from annospark.llm.license_scan import scan_licenses
+from annospark.llm.license_scan import default_rules, detect, scan_licenses
 from annospark.llm.packing import pack
 from annospark.llm.page_text import main_text
 from annospark.llm.secret_scan import find_secrets, redact_secrets
@@ -75,6 +75,19 @@ def test_suppressed_inside_an_earlier_detection(spark):
     assert {d.label for d in row.detections if not d.suppressed} == {"apache-2.0", "mit"}
 
 
+@pytest.mark.parametrize("text, label", [
+    ("This is GPLv3 code", "gpl-3.0"), ("GNU GPL v2", "gpl-2.0"), ("under LGPL 2.1 or later", "lgpl-2.1"), ("the AGPL", "agpl"), ("MPL 2.0", "mpl-2.0"),
+    ("licensed under Apache 2.0", "apache-2.0"), ("licensed under MIT", "mit"), ("Released under the BSD-3-Clause license", "bsd-3-clause"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+    ("version 2 of the GNU General Public License", "gpl-2.0"), ("Academic Free License v2.1", "afl-2.1"), ("SPDX-License-Identifier: Zpl-2.1", "zpl-2.1"),
+    ("Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.", "zlib"),
+    ("You may not use this file except in compliance with the License.", "apache-2.0"), ("Ich fahre mit dem Zug", None), ("an Apache helicopter", None)])
+def test_short_names_notices_and_passages(text, label):
+    rules = default_rules()
+    found = {d["label"] for d in detect(text, rules, sorted({r.keyword for r in rules}))[1] if not d["suppressed"]}
+    assert found == ({label} if label else set())
+
+
 def test_equal_rows_and_rows_without_an_id(docs):
     kept = Counter((r.doc_id, r.text) for r in without_copies(docs).collect())
     assert kept == Counter([(2, ROWS[2][1]), (4, ""), (5, ROWS[5][1]), (6, LONG), (7, ROWS[7][1]), (None, "mit license")])
