@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from annospark.llm.chunk_encoding import encode_texts
 from annospark.llm.exact_dedup import copies
+from annospark.llm.lexical_search import search
 from annospark.llm.license_scan import scan_licenses
 from annospark.llm.packing import pack
 from annospark.llm.page_text import main_text
+from annospark.llm.periodic_runs import periodic_runs
 from annospark.llm.secret_scan import KINDS, find_secrets
 from annospark.llm.sharding import assign_shards
 from annospark.llm.simhash import near_duplicates
+from annospark.llm.token_counts import count_tokens
 from annospark.llm.toxicity import fit_toxicity, toxic_passages
 from annospark.llm.vptree import nearest
 from annospark.sources.tables import table_path
@@ -106,3 +109,26 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = fit_toxicity(docs, _table(spark, base, "labels").where(~held_out(F.col("doc_id"))))
     return toxic_passages(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                               (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for a sequence of 1,024 tokens."""
+    found = count_tokens(_table(spark, base, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in each document: how many, the longest, and digests of all and of the text without repeats."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return search(_table(spark, base, "documents"), _table(spark, base, "benchmark"), k=50)

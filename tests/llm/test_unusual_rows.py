@@ -14,9 +14,11 @@ from annospark.llm.exact_dedup import copies, without_copies
 from annospark.llm.license_scan import default_rules, detect, scan_licenses
 from annospark.llm.packing import pack
 from annospark.llm.page_text import main_text
+from annospark.llm.periodic_runs import periodic_runs
 from annospark.llm.secret_scan import find_secrets, redact_secrets
 from annospark.llm.sharding import assign_shards
 from annospark.llm.simhash import near_duplicates, one_of_each_group
+from annospark.llm.token_counts import count_tokens
 from annospark.llm.toxicity import ToxicityModel, fit_toxicity, toxic_passages
 from annospark.llm.vptree import nearest
 
@@ -43,6 +45,8 @@ OPERATORS = {
     "secrets": find_secrets,
     "redaction": redact_secrets,
     "toxicity": lambda df: toxic_passages(df, ToxicityModel({"one": 9.0}, slope=1.0)),
+    "token_counts": lambda df: count_tokens(df, _tokenizer("byte_bpe_50k.json")),
+    "runs": periodic_runs,
     "pages": lambda df: main_text(df.withColumn("url", F.lit("not an address")), id_col="doc_id", html_col="text"),
 }
 
