@@ -28,7 +28,7 @@ def _non_null(array_col: str) -> Column:
 
 def with_hit_arrays(genomes: DataFrame, lines: DataFrame | None, rule: str = "last",
                     keep_columns: bool = True, missing: str = "null",
-                    maps: DataFrame | None = None) -> DataFrame:
+                    maps: DataFrame | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """Genome rows with the flat list, the seven hit arrays and helper columns.
 
     Earlier annotation columns are dropped first.  Adds
@@ -38,7 +38,8 @@ def with_hit_arrays(genomes: DataFrame, lines: DataFrame | None, rule: str = "la
     passes through unchanged.  ``missing`` decides what a genome without a
     hit file gets: ``null`` arrays, or ``error`` to fail the job naming it.
     ``maps`` are hit maps built before (see :func:`hit_maps`); without them
-    they are built from ``lines``.
+    they are built from ``lines``.  Columns of the maps named in ``carried``
+    are added too.
     """
     if missing not in ("null", "error"):
         raise ValueError("missing must be 'null' or 'error'")
@@ -58,7 +59,7 @@ def with_hit_arrays(genomes: DataFrame, lines: DataFrame | None, rule: str = "la
     return staged.select(*others, "protein_id_flattened", *arrays,
                          F.col("hit_map").isNotNull().alias("has_hit_file"),
                          F.coalesce("hit_proteins", F.lit(0)).alias("hit_proteins"),
-                         _non_null("h").alias("matched"))
+                         _non_null("h").alias("matched"), *carried)
 
 
 def enrich_genomes(genomes: DataFrame, lines: DataFrame, rule: str = "last") -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from annospark.functions.nested import downstream_flat_ids
 from annospark.operators import enrich as E
 from annospark.operators.hits import hit_maps
 from annospark.operators.lookup import sized_broadcast
 from annospark.plans.sqlparts import DOWNSTREAM_FLAT_CTE, HITS_CTE, KEEP_CTE, with_ctes
-from annospark.schemas import ENRICH_FIELDS
+from annospark.schemas import ENRICH_FIELDS, HIT_FIELDS
 from annospark.session import run_folder
 from annospark.sinks.writers import write_files
 from annospark.sources.files import excluded_filter, probe_file_columns, read_genome_files, read_hit_files, relative_path
+from annospark.sources.footers import read_mixed_files
 from annospark.sources.tables import read_table
 
 
@@ -159,6 +162,28 @@ def enrich_genome_folder(spark: SparkSession, source: str, hits: str, out: str,
         F.when(todo, F.coalesce("s", F.lit(0))).otherwise(0).alias("symbols"))
 
 
+def unannotated_files(spark: SparkSession, root: str, first: int | None = None) -> DataFrame:
+    """Genome files under ``root`` that lack hit columns, which ones, and their rows; the ``first`` ones by path, or all."""
+    lacking = probe_file_columns(spark, root, ENRICH_FIELDS).where("NOT complete").select("file_path", "rows", "missing")
+    return lacking if first is None else lacking.orderBy(F.col("file_path").cast("binary")).limit(first)
+
+
+def load_annotated_folder(spark: SparkSession, root: str, excluded: list[str] | None = None) -> DataFrame:
+    """All genomes in a folder of enriched files as one table, whatever column types each file has.
+
+    Writers that infer types leave a hit column without any value as integers,
+    and some files have no hit columns.  ``annotated`` says whether a genome's
+    file has all seven; arrays that it lacks are null, arrays of nulls stay.
+    """
+    text = T.ArrayType(T.StringType())
+    hit_types = {name: T.ArrayType(kind) for name, _, _, kind in HIT_FIELDS if name in ENRICH_FIELDS}
+    kinds = {"genome_name": T.StringType(), "protein_id": T.ArrayType(text), "protein_id_flattened": text, **hit_types}
+    rows = read_mixed_files(spark, root, T.StructType([T.StructField(n, t) for n, t in kinds.items()]), excluded)
+    complete = F.size(F.array_intersect("present", F.array(*map(F.lit, ENRICH_FIELDS)))) == len(ENRICH_FIELDS)
+    return rows.select("genome_name", "file_path", downstream_flat_ids(rows).alias("protein_id_flattened"),
+                       complete.alias("annotated"), *ENRICH_FIELDS)
+
+
 # Reference SQL (DuckDB) stating what the reports above return.
 
 _LAST_JOIN = "LEFT JOIN last_hit l ON l.genome_name = p.genome_name AND l.protein_id = p.protein_id"
@@ -268,7 +293,6 @@ def rewrite_in_place(spark: SparkSession, table_root: str, lines: DataFrame, pol
         failed = sized_broadcast(status.where(~F.col("passed")).select("file_path"), MANY_FILES)
         kept = current.join(failed, "file_path", "left_semi")
     else:
-        passing = enriched.select("genome_name").withColumn("_ok", F.lit(True))
-        kept = current.join(passing, "genome_name", "left_anti")
+        kept = current.join(enriched.select("file_path", "genome_name"), ["file_path", "genome_name"], "left_anti")
     merged = enriched.unionByName(kept, allowMissingColumns=True)
     return staged_replace(spark, table_root, merged)
