@@ -11,10 +11,11 @@ its occurrences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annospark.functions.nested import paired_proteins
+from annospark.functions.paths import last_part
 from annospark.operators.proteins import once_per_row
 from annospark.operators.ranking import rank_by_position
 
@@ -32,11 +33,35 @@ def chunk_assignment(genomes: DataFrame, k: int = 5) -> DataFrame:
         raise ValueError("k must be at least 1")
     rows = genomes.select("file_path", "file_row", "genome_name")
     ranked = rank_by_position(rows, "file_path", "file_row", ["genome_name"])
-    size = F.floor(F.col("n") / F.lit(k))
-    chunk = (F.when((F.lit(k) == 1) | (F.col("n") <= k), F.lit(None))
-             .otherwise(F.least(F.floor(F.col("r") / size), F.lit(k - 1)) + 1))
     return ranked.select("file_path", F.col("file_row").cast("int"), "genome_name",
-                         chunk.cast("int").alias("chunk"))
+                         _chunk(F.col("r"), F.col("n"), k).alias("chunk"))
+
+
+def _chunk(position: Column, rows: Column, k: int) -> Column:
+    size = F.floor(rows / F.lit(k))
+    return (F.when((F.lit(k) == 1) | (rows <= k), F.lit(None))
+            .otherwise(F.least(F.floor(position / size), F.lit(k - 1)) + 1)).cast("int")
+
+
+def chunks_of_files(genomes: DataFrame, footers: DataFrame, k: int = 5) -> DataFrame:
+    """The chunk of every genome row from its position and its file's row count, without ranking any row.
+
+    ``footers`` gives the ``rows`` of each ``file_path`` (see
+    :func:`annospark.sources.footers.file_layouts`).  For files without copied
+    rows the chunks are those of :func:`chunk_assignment`.  Adds the ``label``
+    of the chunk: the file's name without its ending, and the chunk's number if it has one.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rows = genomes.select("file_path", "file_row", "genome_name").join(footers.select("file_path", "rows"), "file_path")
+    return rows.select("file_path", F.col("file_row").cast("int"), "genome_name",
+                       _chunk(F.col("file_row"), F.col("rows"), k).alias("chunk")).withColumn("label", chunk_label("file_path", "chunk"))
+
+
+def chunk_label(path: str, chunk: str) -> Column:
+    """Name of a work unit: ``genomes_chunk_3_chunk2`` for the second chunk of ``sp/genomes_chunk_3.parquet``."""
+    stem = F.regexp_replace(last_part(path), r"(?<=.)\.[^.]*$", "")
+    return F.concat(stem, F.coalesce(F.concat(F.lit("_chunk"), F.col(chunk)), F.lit("")))
 
 
 def _fasta(protein_id, sequence):

@@ -13,7 +13,7 @@ from annospark.operators.lookup import sized_broadcast
 from annospark.plans.sqlparts import DOWNSTREAM_FLAT_CTE, HITS_CTE, KEEP_CTE, with_ctes
 from annospark.schemas import ENRICH_FIELDS, HIT_FIELDS
 from annospark.session import run_folder
-from annospark.sinks.writers import write_files
+from annospark.sinks.writers import GENOME_FILTER, write_files
 from annospark.sources.files import excluded_filter, probe_file_columns, read_genome_files, read_hit_files, relative_path
 from annospark.sources.footers import read_mixed_files
 from annospark.sources.tables import read_table
@@ -149,7 +149,7 @@ def enrich_genome_folder(spark: SparkSession, source: str, hits: str, out: str,
     symbols = F.expr("size(filter(element_symbol, x -> x IS NOT NULL))")
     reason = (F.when(~F.col("has_hit_file"), "no_hit_file").when(symbols != F.col("hit_proteins"), "hit_count"))
     rows = rows.withColumn("reason", reason).drop("has_hit_file", "hit_proteins", "matched")
-    write_files(rows.where("reason IS NULL").drop("reason"), out, order=("file_row",))
+    write_files(rows.where("reason IS NULL").drop("reason"), out, order=("file_row",), options=GENOME_FILTER)
     write_files(rows.where("reason IS NOT NULL"), quarantine, order=("file_row",))
 
     written = (spark.read.schema("element_symbol array<string>").option("recursiveFileLookup", "true").parquet(out)
