@@ -104,7 +104,7 @@ def first_seen_genome_scope(genomes: DataFrame) -> DataFrame:
             .withColumn("record", _fasta(F.col("protein_id"), F.col("sequence"))))
 
 
-def _chunk_winners(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
+def chunk_winners(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
     """First occurrence of every protein id per file chunk: ``file_path, chunk, protein_id`` and its place.
 
     The chunk is joined to whole genome rows that hold ids only; sequences
@@ -132,7 +132,7 @@ def first_seen_chunk_scope(genomes: DataFrame, k: int = 5, chunks: DataFrame | N
     The places of kept proteins are found without sequences, gathered per
     genome row and joined to it once; the sequences are then picked inside the row.
     """
-    kept = _number_within_genome(_chunk_winners(genomes, chunks if chunks is not None else chunk_assignment(genomes, k)))
+    kept = _number_within_genome(chunk_winners(genomes, chunks if chunks is not None else chunk_assignment(genomes, k)))
     row = ["genome_name", "file_path", "file_row"]
     places = kept.groupBy(*row, "chunk").agg(F.collect_list(F.struct("ord", "protein_id", "contig", "idx")).alias("places"))
     sequences = once_per_row(genomes, lambda rows: rows.select(*row, "protein_sequence"))
@@ -148,7 +148,7 @@ def chunk_scope_units(genomes: DataFrame, chunks: DataFrame) -> DataFrame:
     The same winners as :func:`first_seen_chunk_scope`, found without
     carrying sequences through the shuffle.
     """
-    return _chunk_winners(genomes, chunks).select("genome_name", "file_path").distinct()
+    return chunk_winners(genomes, chunks).select("genome_name", "file_path").distinct()
 
 
 def units_with_pairs(genomes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annospark.functions.nested import downstream_flat_ids, flat_id_count
-from annospark.operators.hits import hit_file_genomes, hit_maps, keep_hit, parse_hits
+from annospark.operators.hits import hit_file_genomes, hit_maps, keep_hit, parse_hits, result_lines
 from annospark.schemas import EARLIER_ENRICH_COLUMNS, ENRICH_FIELDS, ROWWISE_NAMES
 
 
@@ -123,6 +123,43 @@ def file_status(genomes: DataFrame, lines: DataFrame) -> DataFrame:
             .withColumn("passed", F.col("failing") == 0))
 
 
+def quarantined_genomes(genomes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Downstream genomes that fail the hit count check, each judged alone, with the first ``reason`` that fits.
+
+    ``no_hit_file``; ``no_protein_column``, if the file's header has none;
+    ``under`` or ``over``, if fewer or more positions have a symbol than proteins have a hit.
+    """
+    files = result_lines(lines).select("genome_name", F.lit(True).alias("has_lines")).distinct()
+    e = with_hit_arrays(genomes, lines, "last", keep_columns=False).join(files, "genome_name", "left")
+    symbols = F.when(F.col("has_hit_file"), _non_null("element_symbol")).otherwise(0)
+    reason = (F.when(F.col("has_lines").isNull(), "no_hit_file").when(~F.col("has_hit_file"), "no_protein_column")
+              .when(symbols < F.col("hit_proteins"), "under").when(symbols > F.col("hit_proteins"), "over"))
+    return e.select("genome_name", "file_path", reason.alias("reason"), symbols.alias("symbols"),
+                    F.col("hit_proteins").cast("int").alias("hit_proteins")).where("reason IS NOT NULL")
+
+
+def resistance_islands(genomes: DataFrame, lines: DataFrame, gap: int = 5) -> DataFrame:
+    """Stretches of a contig with two or more resistance genes and at most ``gap`` other genes between neighbours.
+
+    A gene counts if its genome's last hit for it is of type ``AMR``.  One row
+    per island: contig and 0-based positions of its outermost resistance genes,
+    their number, their ``symbols`` in gene order and the sorted ``classes``.
+    Everything is found within the genome's row.
+    """
+    contigs = genomes.select("genome_name", "protein_id").join(hit_maps(lines, "last"), "genome_name").select(
+        "genome_name", "hit_map", F.posexplode("protein_id").alias("contig_index", "ids"))
+    genes = contigs.select("genome_name", "contig_index", F.expr(
+        "filter(transform(ids, (p, i) -> named_struct('at', i, 'hit', try_element_at(hit_map, p))), g -> g.hit.amr_type = 'AMR')").alias("genes"))
+    starts = genes.where("size(genes) > 1").withColumn("starts", F.expr(
+        f"transform(filter(genes, (g, i) -> CASE WHEN i = 0 THEN true ELSE g.at - element_at(genes, i).at > {gap + 1} END), g -> g.at)"))
+    islands = starts.select("genome_name", "contig_index", F.explode(F.expr(
+        "transform(starts, (s, i) -> filter(genes, g -> g.at >= s AND g.at < coalesce(get(starts, i + 1), 2147483647)))")).alias("g"))
+    classes = F.array_sort(F.array_distinct(F.array_compact(F.col("g.hit.amr_class"))))
+    return islands.where("size(g) > 1").select(
+        "genome_name", "contig_index", F.expr("g[0].at").alias("first_gene"), F.element_at("g", -1)["at"].alias("last_gene"),
+        F.size("g").alias("genes"), F.col("g.hit.element_symbol").alias("symbols"), classes.alias("classes"))
+
+
 def first_hit_sample(genomes: DataFrame, lines: DataFrame) -> DataFrame:
     """Per genome: the first flat position with a non-null enriched symbol."""
     e = with_hit_arrays(genomes, lines, "last", keep_columns=False)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from annospark.operators import dedup as D
 from annospark.operators import runlog as R
+from annospark.operators import sharing as S
 from annospark.operators.lookup import sized_broadcast
-from annospark.plans.sqlparts import ASSEMBLY_CTE, PAIRS_CTE, RESULTS_CTE, with_ctes
+from annospark.plans.sqlparts import ASSEMBLY_CTE, HITS_CTE, KEEP_CTE, PAIRS_CTE, RESULTS_CTE, with_ctes
+from annospark.session import run_folder
+from annospark.sinks.writers import write_files
 from annospark.sources.tables import read_table
 
 
@@ -66,6 +69,39 @@ def species_translation(spark: SparkSession, base: str) -> DataFrame:
                       "genomes")
 
 
+def shared_hits_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Hits that a chunked run leaves out for later genomes of a chunk, taken from the first genome with the protein."""
+    return S.shared_hits(_assemblies(spark, base), read_table(spark, base, "hit_lines"))
+
+
+def unseen_proteins_input(spark: SparkSession, base: str) -> DataFrame:
+    """Protein sequences of new genomes that no annotated genome of the species holds."""
+    return S.unseen_proteins(_assemblies(spark, base), read_table(spark, base, "run_log"))
+
+
+def write_unseen_proteins(spark: SparkSession, base: str, out: str) -> None:
+    """Write those sequences as gene-finder input, one folder of FASTA text per species."""
+    record = F.concat(F.lit(">"), S.record_name("sequence"), F.lit("\n"), F.col("sequence"))
+    unseen_proteins_input(spark, base).select("species_dir", record.alias("value")).write.partitionBy("species_dir").text(out)
+
+
+def gene_finder_batches(spark: SparkSession, base: str, batches: int = 76) -> DataFrame:
+    """Every work unit of a gene-finder run with its files, organism and batch."""
+    return S.finder_batches(_assemblies(spark, base), read_table(spark, base, "organisms"), batches)
+
+
+def write_finder_run(spark: SparkSession, base: str, out: str, batches: int = 76) -> DataFrame:
+    """Write the input of a gene-finder run, a folder ``batch_<number>`` of FASTA files per batch; returns its units."""
+    path = f"{run_folder(spark, 'finder-run')}/units"
+    gene_finder_batches(spark, base, batches).write.parquet(path)
+    units = spark.read.parquet(path)
+    records = D.first_seen_chunk_scope(_assemblies(spark, base)).join(units, ["genome_name", "file_path"])
+    name = F.concat(F.lit("batch_"), F.col("batch"), F.lit("/"), F.col("fasta_file"))
+    text = F.expr("left(record, length(record) - 1)")  # the writer ends each row with a line break itself
+    write_files(records.where("record IS NOT NULL").select(name.alias("file_path"), "ord", text.alias("value")), out, order=("ord",), form="text")
+    return units
+
+
 def annotate_run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Run rollup per file chunk and for the whole run."""
     return R.annotate_run_summary(read_table(spark, base, "run_log"), read_table(spark, base, "hit_lines"))
@@ -137,6 +173,34 @@ LEFT JOIN uc ON uc.genome_name = u.genome_name AND uc.file_path = u.file_path
 LEFT JOIN paired p ON p.genome_name = u.genome_name AND p.file_path = u.file_path
 WHERE NOT EXISTS (SELECT 1 FROM kk WHERE kk.genome_name = u.genome_name AND kk.file_path = u.file_path)"""
 
+_UNITS = """,
+u AS (SELECT genome_name, file_path, any_value(species_dir) AS species_dir, min(chunk) AS chunk,
+             CAST(coalesce(sum(length(sequence)), 0) AS BIGINT) AS residues
+      FROM kk JOIN (SELECT DISTINCT file_path, species_dir FROM assemblies) USING (file_path) GROUP BY 1, 2)
+SELECT u.genome_name, u.file_path,
+       regexp_replace(regexp_extract(u.file_path, '[^/]*$'), '[.][^.]*$', '') || coalesce('_chunk' || chunk, '') || '_' || u.genome_name
+         || '_proteins.fasta' AS fasta_file, tool_organism, u.genome_name || '_amr_results.tsv' AS result_file, residues
+FROM u JOIN organisms USING (species_dir)"""
+
+# All columns but the batch, which is open within bounds.
+FINDER_UNITS = with_ctes(ASSEMBLY_CTE, PAIRS_CTE, _CHUNKS) + _UNITS
+
+SHARED_HITS_RECOVERY_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE, _CHUNKS, HITS_CTE, KEEP_CTE) + """,
+d AS (SELECT kk.file_path, kk.chunk, kk.protein_id, kk.genome_name AS donor, l.* EXCLUDE (genome_name, protein_id)
+      FROM kk JOIN last_hit l ON l.genome_name = kk.genome_name AND l.protein_id = kk.protein_id)
+SELECT DISTINCT pp.genome_name, pp.file_path, pp.protein_id, d.donor, d.element_symbol, d.element_name, d.amr_type, d.amr_subtype,
+       d.amr_class, d.amr_subclass, d.pct_identity_to_reference
+FROM pp JOIN d ON d.file_path = pp.file_path AND d.chunk IS NOT DISTINCT FROM pp.chunk AND d.protein_id = pp.protein_id
+WHERE NOT EXISTS (SELECT 1 FROM d o WHERE o.donor = pp.genome_name AND o.protein_id = pp.protein_id)"""
+
+UNSEEN_PROTEINS_INPUT_SQL = with_ctes(ASSEMBLY_CTE, PAIRS_CTE) + """,
+s AS (SELECT species_dir, p.genome_name, protein_id, sequence,
+             p.genome_name IN (SELECT genome_name FROM run_log WHERE status IN ('hits', 'no_hits')) AS known
+      FROM pairs p JOIN (SELECT DISTINCT file_path, species_dir FROM assemblies) USING (file_path)
+      WHERE protein_id IS NOT NULL AND sequence IS NOT NULL)
+SELECT species_dir, sequence, list_sort(list(DISTINCT protein_id)) AS protein_ids, count(DISTINCT genome_name) AS genomes
+FROM s GROUP BY species_dir, sequence HAVING NOT bool_or(known)"""
+
 SPECIES_TRANSLATION_SQL = """
 SELECT a.species_dir, o.tool_organism, CAST(count(DISTINCT a.genome_name) AS BIGINT) AS genomes
 FROM assemblies a LEFT JOIN organisms o USING (species_dir) GROUP BY ALL"""

@@ -52,6 +52,16 @@ def file_status(spark: SparkSession, base: str) -> DataFrame:
     return E.file_status(*_pair(spark, base))
 
 
+def quarantined_genomes(spark: SparkSession, base: str) -> DataFrame:
+    """Downstream genomes that fail the hit count check, with the reason."""
+    return E.quarantined_genomes(*_pair(spark, base))
+
+
+def resistance_islands(spark: SparkSession, base: str, gap: int = 5) -> DataFrame:
+    """Stretches of contigs where resistance genes lie close together."""
+    return E.resistance_islands(*_pair(spark, base), gap)
+
+
 def first_hit_sample(spark: SparkSession, base: str) -> DataFrame:
     """Per downstream genome: the first position with a non-null symbol."""
     return E.first_hit_sample(*_pair(spark, base))
@@ -226,6 +236,24 @@ SELECT genome_name, symbols, hit_proteins,
        CASE WHEN symbols = hit_proteins THEN 'ok' WHEN symbols > hit_proteins THEN 'over' ELSE 'under' END AS status
 FROM chk WHERE has_file"""
 
+QUARANTINED_GENOMES_SQL = PASS_CTES + """
+SELECT genome_name, file_path,
+       CASE WHEN genome_name NOT IN (SELECT genome_name FROM hl) THEN 'no_hit_file' WHEN NOT has_file THEN 'no_protein_column'
+            WHEN symbols < hit_proteins THEN 'under' ELSE 'over' END AS reason, symbols, hit_proteins
+FROM chk WHERE NOT has_file OR symbols <> hit_proteins"""
+
+RESISTANCE_ISLANDS_SQL = with_ctes(HITS_CTE, KEEP_CTE) + """,
+c AS (SELECT genome_name, generate_subscripts(protein_id, 1) - 1 AS contig_index, unnest(protein_id) AS ids FROM annotated_genomes),
+g AS (SELECT genome_name, contig_index, generate_subscripts(ids, 1) - 1 AS pos, unnest(ids) AS protein_id FROM c WHERE ids IS NOT NULL),
+r AS (SELECT g.*, element_symbol, amr_class,
+             CASE WHEN pos - lag(pos) OVER (PARTITION BY genome_name, contig_index ORDER BY pos) <= 6 THEN 0 ELSE 1 END AS starts
+      FROM g JOIN last_hit USING (genome_name, protein_id) WHERE amr_type = 'AMR'),
+i AS (SELECT *, sum(starts) OVER (PARTITION BY genome_name, contig_index ORDER BY pos) AS island FROM r)
+SELECT genome_name, CAST(contig_index AS INT) AS contig_index, CAST(min(pos) AS INT) AS first_gene, CAST(max(pos) AS INT) AS last_gene,
+       CAST(count(*) AS INT) AS genes, list(element_symbol ORDER BY pos) AS symbols,
+       coalesce(list_sort(list(DISTINCT amr_class) FILTER (WHERE amr_class IS NOT NULL)), []::VARCHAR[]) AS classes
+FROM i GROUP BY genome_name, contig_index, island HAVING count(*) > 1"""
+
 FILE_STATUS_SQL = PASS_CTES + """
 SELECT file_path, CAST(count(*) AS BIGINT) AS genomes,
        CAST(count(*) FILTER (WHERE NOT (has_file AND symbols = hit_proteins)) AS BIGINT) AS failing,
