@@ -1,20 +1,32 @@
 """Main text of web pages, without the template of their host and without what stands around the article.
 
-A text that stands in the same kind of element on at least half of the pages of
-a host belongs to the host's template, provided that the pages differ
-otherwise.  Elements with nothing but such text (menus, notices) are left out.
-So are elements that say by their kind or name that they are navigation,
-advertising and the like, unless they hold the main text.  All other text stays,
-and so do repeated headings and phrases within the article.
-
-Pages with a text are counted before the shuffle; pages of one host are never
-gathered, and a host's template has at most twice as many texts as its average page.
+The tokens of a page are its elements, told apart by their path and class, and
+its texts.  Each token of a host has an occurrence vector: how often it stands
+on each page.  Tokens with equal vectors form a class, as they come from the
+same place of the template:
+
+* Texts on at least half of the pages are the template's own.  Elements with
+  nothing but such text (menus, notices) are left out.
+* Elements that repeat within a page, always together, are the fields of a
+  record; classes nest where the outermost element of a record stands in
+  another class.  Lists of records (comments, links to other pages) are left
+  out, unless the element around them holds most of the page's text or belongs to the article.
+
+What remains are the slots of the template that hold the page's own text.
+Elements that say by their kind or name that they are navigation, advertising
+and the like are left out too, unless they hold the main text.  All other text
+stays, and so do repeated headings and phrases within the article.
+
+Vectors are kept as sums of hashes, so they are added up before the shuffle;
+pages of one host are never gathered, and a host's template has at most twice
+as many tokens as its average page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +37,7 @@ from pyspark.sql import functions as F
 from annospark.llm.common import saved
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|object|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|select|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _PART = re.compile(r"[a-z]+")
@@ -48,27 +60,37 @@ _AROUND_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising
     subscribe subscription toolbar widget widgets""".split())
 # Words that say nothing of the content; a name tells of content around the article if it has only these besides.
 _PLAIN_WORDS = frozenset("""area bar block bottom box container inner item items left links list outer panel posts primary right secondary section
-    site top wrap wrapper""".split())
+    site slot thread top unit wrap wrapper""".split())
+# Words for an element that has something or lacks it, rather than being it.
+_HAVING_WORDS = frozenset("and has hide hides is no not show shows with without".split())
 
 
-def _tells_around(rest: str) -> bool:
-    """Whether a class, id or role among the attributes of a tag names content around the article."""
-    for name in " ".join("".join(x) for x in _NAMES.findall(rest)).lower().split():
-        parts = set(_PART.findall(name))
-        if parts & _AROUND_WORDS and parts <= _AROUND_WORDS | _PLAIN_WORDS:
+def _tells_around(names: str) -> bool:
+    """Whether one of the names in class, id and role is that of content around the article.
+
+    The last word of a compound says what it is (``post-comments``), unless the name is about having it (``has-comments``).
+    """
+    for name in names.lower().split():
+        parts = _PART.findall(name)
+        known = _AROUND_WORDS.intersection(parts)
+        if known and not _HAVING_WORDS.intersection(parts) and (parts[-1] in known or known | _PLAIN_WORDS >= set(parts)):
             return True
     return False
 
 
-def parse(page: str) -> tuple[list[tuple[str, int, bool]], list[tuple[int, str | None]]]:
-    """Elements of a page (name, place of the element around it, whether its name tells of content around the article) and its events.
+# Name, place of the element around it, whether its name tells of content around the article, path.
+Element = tuple[str, int, bool, int]
+
+
+def parse(page: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
+    """Elements of a page and its events.
 
     An event is the place of an element with a text in it, or with None for a
     tag of its own.  A text comes with its white space and character references
     as they stand.  Elements that are never closed end with the element around
     them; a new block ends an open paragraph.  The first element is the page.
     """
-    elements: list[tuple[str, int, bool]] = [("", -1, False)]
+    elements: list[Element] = [("", -1, False, 0)]
     events: list[tuple[int, str | None]] = []
     stack = [("", 0)]  # name, place in elements
     at = 0
@@ -92,7 +114,9 @@ def parse(page: str) -> tuple[list[tuple[str, int, bool]], list[tuple[int, str |
             if name in ("li", "td", "th", "tr", "dt", "dd") and stack[-1][0] == name:
                 stack.pop()
         events.append((len(elements), None))
-        elements.append((name, stack[-1 if len(stack) < _DEPTH else -2][1], "=" in tag["rest"] and _tells_around(tag["rest"])))
+        names = " ".join("".join(x) for x in _NAMES.findall(tag["rest"])) if "=" in tag["rest"] else ""
+        around = stack[-1 if len(stack) < _DEPTH else -2][1]
+        elements.append((name, around, bool(names) and _tells_around(names), _token(f"{elements[around][3]} {name}", names)))
         if name not in _VOID and not tag["rest"].endswith("/"):
             del stack[_DEPTH - 1:]
             stack.append((name, len(elements) - 1))
@@ -106,7 +130,7 @@ def _token(name: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{name} {text}".encode()) - (1 << 63)
 
 
-def _left_out(elements: list[tuple[str, int, bool]], events: list[tuple[int, str | None]], template: frozenset[int]) -> list[bool]:
+def _left_out(elements: list[Element], events: list[tuple[int, str | None]], template: frozenset[int], records: frozenset[int]) -> list[bool]:
     """For each element of a page, whether its text is left out."""
     # Characters of an element's own text, of the template's text outside headings, and whether main, article and h1 are in it.
     own, repeated = [0] * len(elements), [0] * len(elements)
@@ -123,12 +147,14 @@ def _left_out(elements: list[tuple[str, int, bool]], events: list[tuple[int, str
         for counts in (own, repeated, mains, articles, titles):
             counts[elements[place][1]] += counts[place]
     out, within = [False] * len(elements), [False] * len(elements)
-    for place, (name, parent, told) in enumerate(elements[1:], 1):
+    for place, (name, parent, told, path) in enumerate(elements[1:], 1):
         within[place] = within[parent] or name in ("article", "main")
         if out[parent]:
             out[place] = True
         elif name in _CONTAINERS and repeated[place] and not own[place] and not articles[place] and not mains[place]:
             out[place] = True
+        elif path in records and not within[place] and not titles[place] and 2 * own[parent] <= own[0]:
+            out[place] = True
         elif name not in _HEADINGS and name not in ("html", "body", "main"):
             header = name == "header" and not within[parent] and not titles[place]
             if told or name in _AROUND or header:
@@ -138,10 +164,10 @@ def _left_out(elements: list[tuple[str, int, bool]], events: list[tuple[int, str
     return out
 
 
-def blocks(page: str, template: frozenset[int]) -> list[str]:
+def blocks(page: str, template: frozenset[int] = frozenset(), records: frozenset[int] = frozenset()) -> list[str]:
     """Texts of the blocks of a page, without the host's template and content around the article."""
     elements, events = parse(page)
-    left_out = _left_out(elements, events, template)
+    left_out = _left_out(elements, events, template, records)
     out, block = [], []
     for place, text in events:
         if text is None:
@@ -158,34 +184,46 @@ def blocks(page: str, template: frozenset[int]) -> list[str]:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, the tokens of the texts that its pages share (``pages``: ``host``, ``html``).
+    """``host``, ``texts`` of its template, and ``records``, the paths of elements that begin one (``pages``: ``host``, ``html``).
 
-    Hosts of fewer than three pages have none.  Texts that always come with the
+    Hosts of fewer than three pages have none.  Tokens that always come with the
     same longest text are those of copied pages, not of a template.
     """
+    names = ["host", "token", "outer", "pages", "times", "vector", "low", "high"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            facts: dict[tuple[str, int | None], list[int]] = {}
+            facts: dict[tuple[str, int | None, int | None], list[int]] = {}
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 elements, events = parse(page)
-                texts = {(elements[place][0], text.strip()) for place, text in events if text and not text.isspace()}
+                texts = [(elements[place][0], text.strip()) for place, text in events if text and not text.isspace()]
                 longest = _token("", max((t for _, t in texts), key=lambda t: (len(t), t), default=""))
-                for token in (None, *{_token(*t) for t in texts}):
-                    if fact := facts.get((host, token)):
-                        fact[:] = fact[0] + 1, min(fact[1], longest), max(fact[2], longest)
+                # An element comes with the path of the one around it, a text with none.
+                tokens = Counter((_token(*t), None) for t in texts)
+                tokens.update((e[3], elements[e[1]][3]) for e in elements[1:])
+                tokens[None, None] = 1
+                for key, times in tokens.items():
+                    vector = xxhash.xxh32_intdigest(f"{longest} {times}")
+                    if fact := facts.get((host, *key)):
+                        fact[:] = fact[0] + 1, fact[1] + times, fact[2] + vector, min(fact[3], longest), max(fact[4], longest)
                     else:
-                        facts[host, token] = [1, longest, longest]
-            keys = list(facts)
-            columns = [[k[0] for k in keys], [k[1] for k in keys], *([facts[k][i] for k in keys] for i in range(3))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)],
-                                             ["host", "token", "pages", "low", "high"])
-
-    tokens = (pages.mapInArrow(run, "host string, token long, pages long, low long, high long").groupBy("host", "token")
-              .agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high")).where("pages >= 3"))
+                        facts[host, *key] = [1, times, vector, longest, longest]
+            columns = [*zip(*facts), *zip(*facts.values())] if facts else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], names)
+
+    tokens = (pages.mapInArrow(run, "host string, " + ", ".join(f"{n} long" for n in names[1:])).groupBy("host", "token", "outer")
+              .agg(*[F.sum(c).alias(c) for c in ("pages", "times", "vector")], F.min("low").alias("low"), F.max("high").alias("high"))
+              .where("pages >= 3"))
     tokens = saved(tokens, "page-text")
     whole = tokens.where("token is null").select("host", F.col("pages").alias("of"))
-    return (tokens.where("token is not null and low < high").join(whole, "host").where("2 * pages >= of")
-            .groupBy("host").agg(F.collect_list("token").alias("template")))
+    classes = (tokens.where("token is not null and low < high").join(whole, "host").where("2 * pages >= of")
+               .groupBy("host", "pages", "times", "vector").agg(
+                   F.collect_list(F.when(F.col("outer").isNull(), F.col("token"))).alias("texts"),
+                   F.collect_list(F.when(F.col("outer").isNotNull(), F.struct("token", "outer"))).alias("elements")))
+    # A record has several elements; it begins with the one whose surroundings are not part of it.
+    begins = F.expr("CASE WHEN times > pages AND size(elements) > 1 "
+                    "THEN transform(filter(elements, e -> NOT array_contains(elements.token, e.outer)), e -> e.token) ELSE array() END")
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"), F.flatten(F.collect_list(begins)).alias("records"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -204,11 +242,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-                lines = (" ".join(html.unescape(b).split()) for b in blocks(page, frozenset(template or ())))
+            for page, *template in zip(*(batch.column(c).to_pylist() for c in ("html", "texts", "records"))):
+                lines = (" ".join(html.unescape(b).split()) for b in blocks(page, *(frozenset(t or ()) for t in template)))
                 texts.append("\n".join(x for x in lines if x))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "texts", "records")
             .mapInArrow(run, "page_id long, url string, text string"))
