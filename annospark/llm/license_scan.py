@@ -336,11 +336,16 @@ class Rule:
     pattern: re.Pattern[bytes]
     confidence: float
     phrase: bool = False
+    setting: bool = False  # only in texts that set a license, as package files do
 
 
-def _rules(table: str, confidence: float, before: str = "", phrase: bool = False) -> list[Rule]:
+# A license that is set rather than mentioned: license: MIT, "license" = "MIT".
+_SETTING = re.compile(r"""licen[cs]e["']?[ \t]*[:=]""", re.I)
+
+
+def _rules(table: str, confidence: float, before: str = "", after: str = "", phrase: bool = False, setting: bool = False) -> list[Rule]:
     rows = [[x.strip() for x in line.split("|", 2)] for line in table.strip().splitlines()]
-    return [Rule(label, keyword.encode(), re.compile(f" {before}(?:{name})(?= )".encode()), confidence, phrase)
+    return [Rule(label, keyword.encode(), re.compile(f" {before}(?:{name}){after}(?= )".encode()), confidence, phrase, setting)
             for label, keyword, name in rows]
 
 
@@ -362,11 +367,16 @@ def default_rules() -> list[Rule]:
     ids = [line.split("|")[0].strip() for line in (LICENSES + MORE_LICENSES.lstrip() + _creative_commons()).strip().splitlines()]
     tags = "\n".join(f"{i} | spdx | {re.sub('[-.]', ' ', i)}(?: only| or later)?"
                      for i in sorted(dict.fromkeys(ids), key=lambda i: (-len(i), i)))
+    # A further number makes it the version of a program: Apache 2.0.52, BSD 2.11.
+    no_number = "(?! [0-9]+ )"
+    brief = "(?:(?:licensed|released|distributed)(?: [^ ]+){0,3}?|available|provided) under (?:the )?(?:terms of (?:the )?)?"
     notice = "(?:licensed|released|distributed|available|provided)(?: [^ ]+){0,3}? under (?:the )?(?:terms of (?:the )?)?"
     return [*_rules(tags, 1.0, "spdx license identifier "), *_rules(MORE_LICENSES, 0.95, notice),
-            *_rules(LICENSES, 0.95, notice), *_rules(SHORT_NAMES, 0.9, notice), *_rules(SHORT_AFTER_NOTICE, 0.8, notice),
+            *_rules(LICENSES, 0.95, notice), *_rules(SHORT_NAMES, 0.9, notice, no_number), *_rules(SHORT_AFTER_NOTICE, 0.8, brief),
+            *_rules(SHORT_NAMES, 0.9, "licen[cs]e ", no_number, setting=True), *_rules(SHORT_AFTER_NOTICE, 0.8, "licen[cs]e ", setting=True),
+            *_rules(SHORT_AFTER_NOTICE, 0.8, after=" licensed"),
             *_rules(_creative_commons(), 0.95, notice), *_rules(MORE_LICENSES, 0.85), *_rules(LICENSES, 0.85), *_rules(_creative_commons(), 0.85),
-            *_rules(SHORT_NAMES, 0.75), *_rules(PASSAGES, 0.7), *_rules(FAMILIES, 0.6), *_rules(PHRASES, 0.5, phrase=True)]
+            *_rules(SHORT_NAMES, 0.75, after=no_number), *_rules(PASSAGES, 0.7), *_rules(FAMILIES, 0.6), *_rules(PHRASES, 0.5, phrase=True)]
 
 
 def detect(text: str, rules: list[Rule], keywords: list[bytes]) -> tuple[int, list[dict]]:
@@ -380,8 +390,9 @@ def detect(text: str, rules: list[Rule], keywords: list[bytes]) -> tuple[int, li
     spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
     # First words of the detections so far that stand, in order, and the last word that any up to there reaches.
     firsts, reach = np.array([], np.int64), np.array([], np.int64)
+    sets_license = _SETTING.search(text) is not None
     for rule in rules:
-        if rule.keyword not in there or not (spans := [m.span() for m in rule.pattern.finditer(data)]):
+        if rule.keyword not in there or rule.setting and not sets_license or not (spans := [m.span() for m in rule.pattern.finditer(data)]):
             continue
         starts, ends = np.array(spans).T
         first, last = np.searchsorted(spaces, starts), np.searchsorted(spaces, ends) - 1

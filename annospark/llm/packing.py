@@ -72,7 +72,7 @@ def powers_of_two(stretches: list[Stretch]) -> list[list[Stretch]]:
     return out
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = 1024, window_tokens: int = 8_000_000,
+def pack(docs: DataFrame, tokenizer: str, size: int = 1024, window_tokens: int = 8_000_000, window_rows: int = 500_000,
          end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document in a sequence of at most ``size`` tokens.
 
@@ -81,7 +81,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, window_tokens: int =
     of the document before the piece), ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in it.
 
-    Every task packs the rows that it reads, about ``window_tokens`` at a time,
+    Every task packs the rows that it reads, about ``window_tokens`` or ``window_rows`` at a time,
     and hands what is left over to its next window; nothing is shuffled.  All
     sequences of a task are full, but for a few at its end whose lengths are
     powers of two.  Repeated rows are packed as often as they occur.
@@ -117,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, window_tokens: int =
                 stretches.append((len(window), 0, len(ids) // 4))
                 window.append((doc_id, ids, 0, len(ids) // 4))
                 held += len(ids) // 4
-                if held >= window_tokens:
+                if held >= window_tokens or len(window) >= window_rows:
                     sequences, left = balance(stretches, size)
                     yield from rows(sequences)
                     window, stretches = [(window[d][0], window[d][1][4 * (a - window[d][2]):4 * (b - window[d][2])],

@@ -82,7 +82,7 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 0.8, shard_rows: int = 4_096,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 0.8, shard_rows: int = 65_536,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each row of ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -92,8 +92,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     null, zero, or hold null or non-finite numbers, take no part; rows that
     repeat an id count once.  Only vectors of equal length are compared.
 
-    Shards hold about ``shard_rows`` rows.  Every query meets every shard: its
-    rows are dealt to them, sorted behind the shard's own, and searched in
+    Shards hold about ``shard_rows`` rows, or fewer as long as the session has
+    cores without one.  Every query meets every shard: its rows are dealt to them, sorted behind the shard's own, and searched in
     blocks while they stream past the tree.
     """
     def usable(df: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
                 .where(F.col("id").isNotNull() & finite & F.exists(v, lambda x: x != 0)).dropDuplicates(["id"]))
 
     points = saved(usable(vectors), "nearest")
-    shards = max(1, math.ceil(points.count() / shard_rows))
+    rows = points.count()
+    shards = max(1, math.ceil(rows / shard_rows), min(2 * queries.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / 4096)))
     own = points.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(shards))).withColumn("kind", F.lit(0))
     asked = (usable(queries).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
              .withColumn("kind", F.lit(1)))

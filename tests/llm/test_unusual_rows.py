@@ -85,7 +85,9 @@ def test_suppressed_inside_an_earlier_detection(spark):
     ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
     ("version 2 of the GNU General Public License", "gpl-2.0"), ("Academic Free License v2.1", "afl-2.1"), ("SPDX-License-Identifier: Zpl-2.1", "zpl-2.1"),
     ("Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.", "zlib"),
-    ("You may not use this file except in compliance with the License.", "apache-2.0"), ("Ich fahre mit dem Zug", None), ("an Apache helicopter", None)])
+    ("You may not use this file except in compliance with the License.", "apache-2.0"), ("Ich fahre mit dem Zug", None), ("an Apache helicopter", None),
+    ("License: MIT", "mit"), ('license = "MIT"', "mit"), ("an MIT-licensed library", "mit"), ('"license": "Apache-2.0",', "apache-2.0"),
+    ("Apache 2.0.52 web server", None), ("BSD 2.11 was a Unix release", None), ("available for sale under Apache leader Geronimo", None)])
 def test_short_names_notices_and_passages(text, label):
     rules = default_rules()
     found = {d["label"] for d in detect(text, rules, sorted({r.keyword for r in rules}))[1] if not d["suppressed"]}
@@ -199,3 +201,21 @@ def test_toxicity_without_labels_of_both_kinds(docs):
     for given in (labels, labels.limit(0), labels.withColumn("toxic", F.lit(None).cast("int"))):
         model = fit_toxicity(docs, given)
         assert all(r.score < 0.01 and not r.passages for r in toxic_passages(docs, model).collect())
+
+
+def test_few_ordinary_strings_and_most_random_keys_are_reported(spark):
+    # Made-up strings of the kinds that texts hold, and made-up keys.
+    dice = random.Random(5)
+    names = ("user account manager service factory builder request response handler session event stream index table column value record "
+             "config parser writer reader buffer channel message queue thread worker client server network").split()
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"
+    pick = lambda letters, k: "".join(dice.choices(letters, k=k))
+    kinds = {
+        "number": lambda: "-".join(pick("0123456789", 4) for _ in range(dice.randint(5, 7))),
+        "protein": lambda: pick("AACDDEEEFFGGGHIIIKKKLLLLMNNPPQQRRRSSSTTTVVVWYY", dice.randint(20, 200)),
+        "name": lambda: "".join(w.title() for w in dice.choices(names, k=dice.randint(4, 7))),
+        "path": lambda: "/".join(dice.choices(names, k=dice.randint(4, 7))),
+        "key": lambda: pick(signs[:62], 32), "short key": lambda: pick(signs, 22), "hex key": lambda: pick("0123456789ABCDEF", 32)}
+    rows = [(300 * i + k, f"see {make()} here") for i, make in enumerate(kinds.values()) for k in range(300)]
+    got = Counter(r.doc_id // 300 for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans)
+    assert all(got[i] >= 285 if "key" in kind else got[i] < 3 for i, kind in enumerate(kinds)), got
