@@ -6,10 +6,15 @@ fingerprints differ in few bits are linked, directly or over others.
 
 The self-join walks pairs of trie nodes downwards together, adds up the bits
 in which their paths differ, and gives a pair up once they exceed the budget.
-Two fingerprints within the budget differ in at most half of it on one half
-of the bits.  So two tries are walked, one from each half, with half of the
-budget until that half ends; this leaves far fewer pairs near the root.
-Sub-tries below a common depth are the units of work that Spark distributes.
+The bits are cut into one more block than the budget has bits, and there is a
+trie for each block, with its bits first and the others behind it in a circle.
+For two fingerprints within the budget there is a block from which on they
+differ in none of the first block's bits, at most one of the first two blocks',
+two of the first three's, and so on (otherwise the differences around the
+circle would add up to more than the budget).  So each trie is walked with
+these smaller budgets, and a fingerprint is only ever compared below nodes
+that share a whole block.  Such nodes are the units of work that Spark
+distributes; only crowded ones are split further.
 Only links that connect something new leave a task, so a large group of near
 copies yields as many links as it has fingerprints, not all of its pairs.
 """
@@ -79,13 +84,13 @@ class _Forest:
                 & (self.root[lo1] == self.root[lo2]))
 
 
-def trie_join(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int, step: int = 1 << 18) -> np.ndarray:
-    """Roots of the sorted distinct ``keys`` once all keys within ``budget`` bits are linked.
+def trie_join(keys: np.ndarray, pairs: np.ndarray, depth: int, allowed: list[int], step: int = 1 << 18) -> np.ndarray:
+    """Roots of the sorted distinct ``keys`` once the keys of ``pairs`` that are near each other are linked.
 
     ``pairs`` holds rows (lo1, hi1, lo2, hi2, bits that differ so far) of trie
     nodes at ``depth``, each a range of ``keys``; a node paired with itself
-    stands for the pairs within it.  Until half of the 64 bits are passed,
-    only half of the budget may be used.
+    stands for the pairs within it.  ``allowed`` is the number of bits that may
+    differ down to each depth, the last one that of whole keys.
     """
     forest = _Forest(len(keys))
     todo = [(depth, pairs)]
@@ -99,7 +104,7 @@ def trie_join(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int, step
         single = (hi1 - lo1 == 1) & (hi2 - lo2 == 1)
         if single.any():
             a, b = lo1[single], lo2[single]
-            close = np.bitwise_count(keys[a] ^ keys[b]) <= budget
+            close = np.bitwise_count(keys[a] ^ keys[b]) <= allowed[-1]
             forest.link(a[close], b[close])
             lo1, hi1, lo2, hi2, bits = at[~single].T
         if not len(lo1):
@@ -115,51 +120,71 @@ def trie_join(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int, step
             (m1[~same], hi1[~same], lo2[~same], m2[~same], bits[~same] + 1))]
         at = np.concatenate(children)
         depth += 1
-        allowed = budget // 2 if depth <= 32 else budget
-        todo.append((depth, at[(at[:, 0] < at[:, 1]) & (at[:, 2] < at[:, 3]) & (at[:, 4] <= allowed)]))
+        todo.append((depth, at[(at[:, 0] < at[:, 1]) & (at[:, 2] < at[:, 3]) & (at[:, 4] <= allowed[depth])]))
     return forest.root
 
 
-def _swap_halves(column: F.Column) -> F.Column:
-    return F.shiftleft(column, 32).bitwiseOR(F.shiftrightunsigned(column, 32))
+def _crowded(keys: DataFrame, node_rows: int, most: int) -> DataFrame:
+    """``trie`` and ``node`` of nodes with over ``node_rows`` keys, and the ``more`` bits that split them, ``most`` at most.
+
+    These are the fewest bits after which no part exceeds ``node_rows``.
+    """
+    heavy = saved(keys.groupBy("trie", "node").count().where(F.col("count") > node_rows).select("trie", "node"), "simhash")
+    parts = (keys.join(heavy, ["trie", "node"]).groupBy("trie", "node", F.expr(f"shiftrightunsigned(rest, {64 - most})").alias("part"))
+             .count().withColumn("more", F.explode(F.sequence(F.lit(1), F.lit(most)))))
+    sizes = parts.groupBy("trie", "node", "more", F.expr(f"shiftright(part, {most} - more)")).agg(F.sum("count").alias("n"))
+    fits = sizes.groupBy("trie", "node", "more").agg(F.max("n").alias("n")).where((F.col("n") <= node_rows) | (F.col("more") == most))
+    return saved(fits.groupBy("trie", "node").agg(F.min("more").alias("more")), "simhash")
 
 
-def links(fps: DataFrame, budget: int, node_rows: int = 32_768) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``fp`` within ``budget`` bits of each other.
+def links(fps: DataFrame, budget: int, node_rows: int = 1 << 20, unit_rows: int = 1 << 16) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct ``fp`` within ``budget`` (0 to 31) bits of each other.
 
-    The depth at which the tries are cut into units of work is the smallest at
-    which no sub-trie holds more than ``node_rows`` fingerprints, 16 at most; it
-    is read from counts of at most 65,536 prefixes for each trie.
+    Every fingerprint goes to one node in each of ``budget`` + 1 tries.  Nodes
+    are put together to units of about ``unit_rows`` fingerprints.  A node with over
+    ``node_rows`` is split on bits of its next block, in which only one may
+    differ, so each part meets itself and one other part for each of these bits.
     """
-    both = fps.select("fp").distinct().select(F.explode(F.array(
-        F.struct(F.lit(0).alias("trie"), F.col("fp").alias("key")),
-        F.struct(F.lit(1).alias("trie"), _swap_halves(F.col("fp")).alias("key")))).alias("x")).select("x.*")
-    both = saved(both, "simhash")
-    counts = np.zeros((2, 1 << 16), np.int64)
-    for trie, prefix, n in both.groupBy("trie", F.shiftrightunsigned("key", 48).alias("p")).count().collect():
-        counts[trie, prefix] = n
-    depth = next(d for d in range(17) if d == 16 or counts.reshape(2, 1 << d, -1).sum(2).max() <= node_rows)
-    # Sub-tries whose paths differ in at most half of the budget meet.
-    flips = [x for x in range(1 << depth) if x.bit_count() <= budget // 2]
-    prefix = F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
-    met = (both.withColumn("p", prefix)
-           .withColumn("q", F.explode(F.array(*(F.lit(x) for x in flips)))).withColumn("q", F.col("p").bitwiseXOR(F.col("q")))
-           .select("trie", F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q"), "key"))
+    starts = [64 * k // (budget + 1) for k in range(budget + 1)]
+    widths = [b - a for a, b in zip(starts, [*starts[1:], 64])]
+    distinct = saved(fps.select("fp").distinct(), "simhash")
+    units = max(1, distinct.count() // unit_rows)
+    # A key has the bits of its trie's block first; the rest behind them decides how a node is split.
+    keys = distinct.select(F.explode(F.array(*(F.struct(
+        F.lit(k).alias("trie"), F.shiftleft("fp", s).bitwiseOR(F.shiftrightunsigned("fp", 64 - s)).alias("key"),
+        F.shiftrightunsigned(F.shiftleft("fp", s).bitwiseOR(F.shiftrightunsigned("fp", 64 - s)), 64 - w).alias("node"),
+        F.shiftleft("fp", s + w).bitwiseOR(F.shiftrightunsigned("fp", 64 - s - w)).alias("rest"))
+        for k, (s, w) in enumerate(zip(starts, widths))))).alias("x")).select("x.*")
+    crowded = _crowded(keys, node_rows, min(widths)) if budget else None
+    none = F.lit(0).cast("long")
+    if crowded is None or crowded.isEmpty():
+        met = keys.select("trie", "key", F.pmod(F.xxhash64("node"), F.lit(units)).alias("unit"), F.lit(0).alias("more"),
+                          none.alias("p"), none.alias("q"))
+    else:
+        part = F.expr("shiftrightunsigned(rest, 64 - more)")
+        other = F.explode(F.expr("concat(array(0L), transform(sequence(0, more - 1), k -> shiftleft(1L, k)))"))
+        split = keys.join(crowded, ["trie", "node"]).withColumn("p", part).withColumn("q", other).withColumn("q", F.col("p").bitwiseXOR(F.col("q")))
+        whole = keys.join(crowded, ["trie", "node"], "left_anti")
+        met = (whole.select("trie", "key", F.pmod(F.xxhash64("node"), F.lit(units)).alias("unit"), F.lit(0).alias("more"),
+                            none.alias("p"), none.alias("q"))
+               .union(split.select("trie", "key", "node", "more", F.least("p", "q"), F.greatest("p", "q"))))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.sort(group["key"].to_numpy().view(np.uint64))
-        p, q, n = int(group["p"].iloc[0]), int(group["q"].iloc[0]), len(keys)
-        cut = n if p == q else int(np.searchsorted(keys, np.uint64(q << 64 - depth)))
-        start = (0, n, 0, n, 0) if p == q else (0, cut, cut, n, (p ^ q).bit_count())
-        if not 0 < cut or (p != q and cut == n):
-            return pd.DataFrame({"a": np.array([], np.int64), "b": np.array([], np.int64)})
-        root = trie_join(keys, np.array([start]), depth, budget)
-        linked = np.flatnonzero(root != np.arange(n))
-        if group["trie"].iloc[0]:
-            keys = keys << np.uint64(32) | keys >> np.uint64(32)
-        return pd.DataFrame({"a": keys[linked].view(np.int64), "b": keys[root[linked]].view(np.int64)})
-
-    return met.groupBy("trie", "p", "q").applyInPandas(join, "a long, b long")
+        keys, first = np.sort(group["key"].to_numpy().view(np.uint64)), group.iloc[0]
+        trie, depth = int(first["trie"]), widths[int(first["trie"])] + int(first["more"])
+        begun = [sum((s - starts[trie]) % 64 < d for s in starts) for d in range(65)]
+        cuts = np.flatnonzero(np.diff(keys >> np.uint64(64 - depth))) + 1
+        lo, hi = np.append(0, cuts), np.append(cuts, len(keys))
+        if first["p"] == first["q"]:
+            pairs = np.column_stack((lo, hi, lo, hi, np.zeros_like(lo)))
+        else:  # two parts of a node, if both have keys
+            pairs = np.column_stack((lo[:-1], hi[:-1], lo[1:], hi[1:], np.ones_like(lo[1:])))
+        root = trie_join(keys, pairs, depth, [max(0, b - 1) for b in begun])
+        linked = np.flatnonzero(root != np.arange(len(keys)))
+        back = keys >> np.uint64(starts[trie]) | keys << np.uint64(-starts[trie] % 64)
+        return pd.DataFrame({"a": back[linked].view(np.int64), "b": back[root[linked]].view(np.int64)})
+
+    return met.groupBy("trie", "unit", "more", "p", "q").applyInPandas(join, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, budget: int = 4, id_col: str = "doc_id",
