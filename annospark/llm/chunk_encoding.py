@@ -1,10 +1,12 @@
 """Tokenizer encoding that reuses content-defined chunks, and decoding back.
 
 A rolling hash over the last bytes cuts every text into chunks.  Equal
-passages are cut at equal places, wherever they stand, so a chunk that many
-texts share is encoded once in each Spark process and then taken from memory.
+passages are cut at equal places, wherever they stand, so many texts share
+chunks.  Each text sends its chunks to the task that encodes them: a chunk is
+encoded once for all texts, and its ids go back to every place it came from.
+
 A cut may fall inside a word.  Therefore only the inside of a chunk, between
-its first and last white space, keeps its ids; the join between two chunks is
+its first and last white space, is shared; the join between two chunks is
 encoded again, and grows until it has white space on both sides, where the
 ids of the parts and of the whole agree exactly.
 
@@ -16,10 +18,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from annospark.llm.common import id_and_text
 from annospark.llm.pieces import PieceIds, as_ids, load_tokenizer
@@ -27,6 +32,12 @@ from annospark.llm.pieces import PieceIds, as_ids, load_tokenizer
 _SPACE = re.compile(rb"[\t-\r ]")
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
+# A text is one row with ``place`` 0, which holds the ids of its joins, and one row for each shared chunk in it, in
+# order of ``place``.  The ids of a chunk belong ``at`` bytes into those of the joins.
+_PARTS = pa.schema([("key", pa.binary()), ("row", pa.int64()), ("place", pa.int32()), ("at", pa.int64()),
+                    ("doc_id", pa.int64()), ("data", pa.binary())])
+_PARTS_SQL = "key binary, row long, place int, at long, doc_id long, data binary"
+
 
 def cut_points(data: bytes, bits: int = 10) -> list[int]:
     """Ends of the chunks of ``data``: where ``bits`` bits of the hash of the last 16 bytes are zero."""
@@ -39,47 +50,112 @@ def cut_points(data: bytes, bits: int = 10) -> list[int]:
     return ends if ends and ends[-1] == len(data) else [*ends, len(data)]
 
 
-class ChunkEncoder:
-    """Encodes whole texts; remembers the ids of at most ``limit`` bytes of chunks."""
-
-    def __init__(self, path: str, limit: int = 32_000_000):
-        self.words, self.limit, self.held = PieceIds(load_tokenizer(path)), limit, 0
-        self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
-
-    def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | None:
-        """The start before the first white space, the ids inside, the end after the last; None without white space."""
-        if chunk in self.chunks:
-            return self.chunks[chunk]
+def joins_and_chunks(data: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """``data`` as pairs of a join and the inside of the chunk behind it, which starts and ends at white space."""
+    start, join = 0, b""
+    for end in cut_points(data) if data else []:
+        chunk = data[start:end]
         if found := _SPACE.search(chunk):
-            last = len(chunk) - len(chunk.split()[-1]) if not chunk[-1:].isspace() else len(chunk)
-            entry = chunk[:found.start()], self.words.of(chunk[found.start():last].split()), chunk[last:]
+            last = len(chunk) if chunk[-1:].isspace() else len(chunk) - len(chunk.split()[-1])
+            yield join + chunk[:found.start()], chunk[found.start():last]
+            join = chunk[last:]
         else:
-            entry = None
-        if self.held > self.limit:
-            self.chunks, self.held = {}, 0
-        self.chunks[chunk] = entry
-        self.held += 3 * len(chunk)
-        return entry
-
-    def encode(self, text: str) -> bytes:
-        data, start, join, ids = text.encode(), 0, b"", []
-        for end in cut_points(data) if data else []:
-            if entry := self._chunk(data[start:end]):
-                before, inside, after = entry
-                ids += self.words.of((join + before).split()), inside
-                join = after
-            else:
-                join += data[start:end]
-            start = end
-        return b"".join([*ids, self.words.of(join.split())])
+            join += chunk
+        start = end
+    yield join, b""
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+def _word_ids(path: str) -> PieceIds:
+    return PieceIds(load_tokenizer(path))
+
+
+class _Batch:
+    """Rows for Arrow, handed on when there are many or they are large."""
+
+    def __init__(self, rows: int = 10_000, size: int = 8_000_000):
+        self.rows, self.size = rows, size
+        self._clear()
+
+    def _clear(self) -> None:
+        self.columns: list[list] = [[] for _ in _PARTS]
+        self.held = 0
+
+    def add(self, *values) -> None:
+        for column, value in zip(self.columns, values):
+            column.append(value)
+        self.held += len(values[-1] or b"")
+
+    def full(self) -> bool:
+        return len(self.columns[0]) >= self.rows or self.held >= self.size
+
+    def take(self) -> pa.RecordBatch:
+        done = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(self.columns, _PARTS)], schema=_PARTS)
+        self._clear()
+        return done
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _text_parts(texts: DataFrame, tokenizer: str, often: int, remembered: int = 200_000) -> DataFrame:
+    """The parts of all texts; a task sends the bytes of a chunk along with the first place it meets it at.
+
+    A chunk met ``often`` times in one task is encoded there from then on, so
+    that no chunk, however common, sends more places than that to one task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, row, out = _word_ids(tokenizer), TaskContext.get().partitionId() << 33, _Batch()
+        met: dict[bytes, int] = {}
+        common: dict[bytes, bytes] = {}
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                own, at, place = [], 0, 0
+                for join, chunk in joins_and_chunks(text.as_py().encode()):
+                    if join:
+                        own.append(words.of([join]))
+                        at += len(own[-1])
+                    if not chunk or chunk.isspace():
+                        continue
+                    key = blake2b(chunk, digest_size=16).digest()
+                    times = met.get(key, 0)
+                    if times < often:
+                        met[key] = times + 1
+                        place += 1
+                        out.add(key, row, place, at, None, None if times else chunk)
+                    else:
+                        if key not in common:
+                            common[key] = words.of(chunk.split())
+                        own.append(common[key])
+                        at += len(own[-1])
+                out.add(row.to_bytes(8, "big"), row, 0, 0, doc_id, b"".join(own))
+                row += 1
+                if len(met) > remembered:
+                    met.clear()
+                    common.clear()
+                if out.full():
+                    yield out.take()
+        yield out.take()
+
+    return texts.mapInArrow(run, _PARTS_SQL)
+
+
+def _encoded_parts(parts: DataFrame, tokenizer: str) -> DataFrame:
+    """The same parts with the ids of each chunk in place of its bytes; every distinct chunk is encoded once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, last, ids, out = _word_ids(tokenizer), None, b"", _Batch()
+        for batch in batches:
+            for key, row, place, at, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if place and key != last:
+                    last, ids = key, words.of(data.split())
+                out.add(None, row, place, at, doc_id, ids if place else data)
+                if out.full():
+                    yield out.take()
+        yield out.take()
+
+    # Of equal keys, a row with the chunk's bytes comes first.
+    together = parts.repartition("key").sortWithinPartitions("key", F.col("data").isNull())
+    return together.mapInArrow(run, _PARTS_SQL).drop("key")
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", often: int = 64) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its token ``ids`` and the text ``decoded`` from them.
 
     Ids are those of the tokenizers library for the whole text, without added
@@ -87,16 +163,38 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     value; decoding keeps special tokens.  A null or empty text has no ids and
     decodes to the empty text.  Repeated rows stay, and so does a null id.
     ``tokenizer`` is the path of a tokenizer file, the same on every machine.
+    Chunks met more than ``often`` times in a task are encoded in that task too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, reader = chunk_encoder(tokenizer), load_tokenizer(tokenizer)
+        reader = load_tokenizer(tokenizer)
+        text: tuple[int | None, bytes] | None = None  # the id and own ids of the text whose parts come in
+        parts: list[bytes] = []
+        start = 0
+        done: list[tuple[int | None, bytes]] = []
+
+        def rows() -> pa.RecordBatch:
+            decoded = [reader.decode(as_ids(ids), skip_special_tokens=False) for _, ids in done]
+            found = pa.RecordBatch.from_arrays(
+                [pa.array([i for i, _ in done], pa.int64()), pa.array([ids for _, ids in done], pa.binary()),
+                 pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+            done.clear()
+            return found
+
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                ids = [encoder.encode(t) for t in part.column("text").to_pylist()]
-                decoded = [reader.decode(as_ids(x), skip_special_tokens=False) for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                    ["doc_id", "ids", "decoded"])
-
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids binary, decoded string")
+            for _, place, at, doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if place:
+                    parts += text[1][start:at], data
+                    start = at
+                    continue
+                if text is not None:
+                    done.append((text[0], b"".join([*parts, text[1][start:]])))
+                    if len(done) == 256:
+                        yield rows()
+                text, parts, start = (doc_id, data), [], 0
+        if text is not None:
+            done.append((text[0], b"".join([*parts, text[1][start:]])))
+        yield rows()
+
+    encoded = _encoded_parts(_text_parts(id_and_text(docs, id_col, text_col), tokenizer, often), tokenizer)
+    return (encoded.repartition("row").sortWithinPartitions("row", "place")
+            .mapInArrow(run, "doc_id long, ids binary, decoded string"))
