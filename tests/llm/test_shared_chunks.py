@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from annospark.llm.chunk_encoding import _text_parts, encode_texts, joins_and_chunks
+from annospark.llm.chunk_encoding import _text_parts, encode_texts, joins_and_chunks, shared_marks
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,16 @@ def test_a_common_chunk_sends_few_places(spark, path):
     """However many texts hold a chunk, each task sends at most the given number of places, and its bytes once."""
     text = " ".join(f"word{i}" for i in range(2_000))
     docs = spark.createDataFrame([(i, text) for i in range(400)], "doc_id long, text string").repartition(4)
-    parts = _text_parts(docs, path, often=10).where("place > 0").select("key", "data").collect()
+    marks = spark.sparkContext.broadcast(shared_marks(docs))
+    parts = _text_parts(docs, path, marks, often=10).where("place > 0").select("key", "data").collect()
     assert parts
     assert max(Counter(bytes(p.key) for p in parts).values()) <= 4 * 10
     assert max(Counter(bytes(p.key) for p in parts if p.data is not None).values()) <= 4
+
+
+def test_only_texts_with_shared_chunks_are_sent(spark, path):
+    own = [" ".join(f"{k}word{i}" for i in range(2_000)) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*own, own[3] + " more", own[7]])), "doc_id long, text string")
+    marks = spark.sparkContext.broadcast(shared_marks(docs))
+    sent = _text_parts(docs, path, marks, often=10).where("place = 0").select("doc_id").collect()
+    assert sorted(r.doc_id for r in sent) == [3, 7, 20, 21]
