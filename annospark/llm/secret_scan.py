@@ -10,9 +10,9 @@ neighbours, and a likelihood ratio against the letter pairs of words, names and
 numbers.  Ordinary words, names and numbers fail clearly.  Which candidates fail is decided over the whole corpus
 with the Benjamini-Hochberg procedure, apart for each class of lengths, as
 short strings can fail less clearly than long ones: among the strings put
-aside as ordinary, at most the given share is random after all.  Whatever the
-corpus holds, a string that fails as clearly as one random string in 32 is not
-reported, which keeps ordinary names out.  Protein sequences are ordinary too.
+aside as ordinary, at most the given share is random after all.  So a string
+that fails as one random string in 32 does is ordinary among words and names,
+but is reported in a corpus full of keys.  Protein sequences are ordinary too.
 
 Everything runs as Spark SQL functions; positions count code points.
 """
@@ -49,7 +49,6 @@ _PAIRS = (
     "IGDICIOOFTQEC@H;RI?<JJGMDKK9@QML4NMP=RQHGOCKROKNPPJGH=EEYYYYYYYYYYYYYYYYYYYYYYYYYY0DAC>AA@FFAOKCBBDAOB>@FGEORPFC")
 LENGTH_CLASSES = (32, 48, 80)
 _BINS = 60
-_CLEAR = 5  # from this bin on no candidate is reported
 _PROTEIN = "^[ACDEFGHIKLMNPQRSTVWY]+$"
 _RUN = 256  # matches that are added up together
 _BLOCK = 4096  # characters of a text from which secrets are cut together
@@ -159,6 +158,8 @@ def _candidates(text: Column, known: Column) -> Column:
 def ordinary_from(candidates: DataFrame, rate: float) -> dict[int, int]:
     """For each class of lengths, the bin from which on candidates are ordinary (column ``found``: arrays of candidates).
 
+    A class without ordinary candidates is left out.
+
     Benjamini-Hochberg on binned p-values: the largest p-value that is at most
     ``rate`` times the share of candidates with the same or a smaller one.
     """
@@ -170,23 +171,24 @@ def ordinary_from(candidates: DataFrame, rate: float) -> dict[int, int]:
 
 
 def _with_random(known: Column, found: Column, ordinary: dict[int, int]) -> Column:
-    limits = F.array(*(F.lit(min(ordinary.get(c, _CLEAR), _CLEAR)) for c in range(len(LENGTH_CLASSES) + 1)))
+    limits = F.array(*(F.lit(ordinary.get(c, _BINS + 1)) for c in range(len(LENGTH_CLASSES) + 1)))
     random = F.filter(found, lambda c: c["bin"] < F.element_at(limits, c["class"] + 1))
     return F.array_sort(F.concat(known, _spans(random, "random")))
 
 
-def find_secrets(docs: DataFrame, rate: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, rate: float = 0.05, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, by start and then by kind.
 
     A span has its ``start``, ``kind`` (place in :data:`KINDS`) and exclusive
-    ``end``.  A null or empty text has none.  Repeated rows stay.
+    ``end``.  A null or empty text has none.  Repeated rows stay.  ``rate`` is
+    the largest share of random strings among those put aside as ordinary.
     """
     known = id_and_text(docs, id_col, text_col).withColumn("known", known_secrets(F.col("text")))
     rows = saved(known.select("doc_id", "known", _candidates(F.col("text"), F.col("known")).alias("found")), "secrets")
     return rows.select("doc_id", _with_random(F.col("known"), F.col("found"), ordinary_from(rows, rate)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, rate: float = 0.01, mark: str = "[secret]", text_col: str = "text") -> DataFrame:
+def redact_secrets(docs: DataFrame, rate: float = 0.05, mark: str = "[secret]", text_col: str = "text") -> DataFrame:
     """``docs`` with all its rows and columns, each secret in the text replaced by ``mark``; a null text stays null.
 
     The texts are scanned once: rows are saved with what was found in them, and cut from there.

@@ -219,3 +219,17 @@ def test_few_ordinary_strings_and_most_random_keys_are_reported(spark):
     rows = [(300 * i + k, f"see {make()} here") for i, make in enumerate(kinds.values()) for k in range(300)]
     got = Counter(r.doc_id // 300 for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans)
     assert all(got[i] >= 285 if "key" in kind else got[i] < 3 for i, kind in enumerate(kinds)), got
+
+
+def test_what_else_a_corpus_holds_decides_on_a_doubtful_string(spark):
+    # Made-up words, keys and a string that fails the tests as one random string in 32 does.
+    dice, doubtful = random.Random(7), "auxauxentionmentment"
+    keys = ["".join(dice.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=24)) for _ in range(60)]
+    words = ["internationalization", "get_user_information_by_name", "uncharacteristically"] * 20
+
+    def reported(others: list[str], **rate: float) -> bool:
+        rows = list(enumerate(f"see {x} here" for x in [doubtful, *others]))
+        return any(r.doc_id == 0 and r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), **rate).collect())
+
+    assert not reported(words) and reported(keys)
+    assert reported(words, rate=0.001)
