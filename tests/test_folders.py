@@ -150,3 +150,19 @@ def test_slices_targets_and_unknown_species(spark, tmp_out):
     assert names(target_genome_filter(spark, tmp_out, [])) == []
     with pytest.raises(Exception, match="new species"):
         species_translation(spark, tmp_out).collect()
+
+
+def test_many_small_files_are_written_by_all_tasks(spark, tmp_out):
+    rows = spark.range(100).select(F.format_string("a b/%d.x", "id").alias("file_path"), F.col("id").cast("string").alias("value"))
+    grouped = rows.groupBy("file_path").agg(F.max("value").alias("value"))
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext
+    for form in ("text", "parquet"):
+        context.setJobGroup(f"write {form}", form)
+        write_files(grouped, f"{tmp_out}/{form}", form=form)
+        context.setJobGroup("other", "other")
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(f"write {form}") for s in tracker.getJobInfo(j).stageIds]
+        tasks = [s.numTasks for s in stages if s is not None and s.numCompletedTasks]
+        # One task would write all of these few bytes, and one for each file would list them.
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks and max(tasks) < 100
+        back = spark.read.format(form).option("recursiveFileLookup", "true").load(f"{tmp_out}/{form}")
+        assert sorted(int(r.value) for r in back.collect()) == list(range(100))
